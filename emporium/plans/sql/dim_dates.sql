@@ -1,0 +1,5 @@
+-- Calendar 2026-04-01 to 2026-12-31.
+SELECT d::DATE AS date_day, isodow(d)::INT AS day_of_week, day(d)::INT AS day_of_month,
+       week(d)::INT AS week_of_year, month(d)::INT AS month_number, quarter(d)::INT AS quarter_number,
+       year(d)::INT AS year_number, isodow(d) IN (6, 7) AS is_weekend
+FROM generate_series(DATE '2026-04-01', DATE '2026-12-31', INTERVAL 1 DAY) t(d)
