@@ -81,3 +81,39 @@ def running_count(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence
     return (local.join(offsets, keys)
             .withColumn(out, (F.col("__local") + F.col("__offset")).cast("long"))
             .drop("__bucket", "__f", "__local", "__offset"))
+
+
+def as_of_latest(left: DataFrame, right: DataFrame, key: str, left_time: str, right_time: str,
+                 right_tiebreak: str, value: str, out: str, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
+    """As-of join: add to each ``left`` row the ``value`` of the latest ``right`` row
+    with the same ``key`` and ``right_time`` ≤ ``left_time`` (ties: greatest
+    ``right_tiebreak``); null when there is none.
+
+    Both sides are laid on one timeline sliced by (key, time bucket).  Within a
+    slice a running "last right row" is carried forward; a left row with no
+    right row earlier in its slice takes the last right row of the nearest
+    earlier slice, found from one summary row per slice.  No key's rows are
+    ever gathered into a single task.
+    """
+    lcols = left.columns
+    r = right.select(F.col(key).alias("__k"), F.col(right_time).alias("__t"),
+                     F.lit(0).alias("__side"), F.col(right_tiebreak).alias("__tb"),
+                     F.struct(F.col(right_time).alias("t"), F.col(right_tiebreak).alias("tb"),
+                              F.col(value).alias("v")).alias("__rv"))
+    l = left.select(F.col(key).alias("__k"), F.col(left_time).alias("__t"),
+                    F.lit(1).alias("__side"), F.lit(None).cast("string").alias("__tb"),
+                    F.lit(None).cast(r.schema["__rv"].dataType).alias("__rv"),
+                    F.struct(*[F.col(c) for c in lcols]).alias("__row"))
+    timeline = (r.withColumn("__row", F.lit(None).cast(l.schema["__row"].dataType))
+                .unionByName(l).withColumn("__bucket", time_bucket("__t", bucket_seconds)))
+    keys = ["__k", "__bucket"]
+    w = (Window.partitionBy(*keys).orderBy("__t", "__side", "__tb")
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    carried = timeline.withColumn("__local", F.last("__rv", ignorenulls=True).over(w))
+    stats = timeline.groupBy(*keys).agg(F.max("__rv").alias("__last"))
+    wb = (Window.partitionBy("__k").orderBy("__bucket")
+          .rowsBetween(Window.unboundedPreceding, -1))
+    prev = stats.withColumn("__prev", F.last("__last", ignorenulls=True).over(wb)).drop("__last")
+    lefts = carried.where(F.col("__side") == 1).join(prev, keys)
+    hit = F.coalesce(F.col("__local"), F.col("__prev"))
+    return lefts.select(*[F.col("__row")[c].alias(c) for c in lcols], hit["v"].alias(out))

@@ -1,4 +1,4 @@
-"""Global dense rank without a single-partition window."""
+"""Global ranks without a single-partition window."""
 
 from __future__ import annotations
 
@@ -13,39 +13,56 @@ def _bucket_expr(value, bounds):
     return expr
 
 
-def dense_rank_desc(df: DataFrame, value_col: str, out: str, buckets: int | None = None) -> DataFrame:
-    """Add ``out``: dense rank of ``value_col``, highest first, nulls ranked last.
-
-    Equivalent to ``dense_rank() over (order by value desc nulls last)``, but
-    never gathers all rows into one task.  The distinct values are cut into
-    ranges at approximate quantiles fixed as literals; each range is ranked in
-    its own task and shifted by the number of distinct values in the ranges
-    above it (a few numbers per range, gathered on the driver).  Equal values
-    share a range, so the result is exact.  Rows are joined back to their
-    value's rank; adaptive execution splits a value held by very many rows.
+def _value_ranks(df: DataFrame, value_col: str, descending: bool, dense: bool,
+                 buckets: int | None) -> tuple[DataFrame, int]:
+    """(value, rank) for every distinct non-null value, and the rank that follows the last.
+
+    Distinct values with their row counts are cut into ranges at approximate
+    quantiles fixed as literals.  Each range is ranked in its own task and
+    shifted by what precedes it: the count of distinct values (dense rank) or
+    of rows (competition rank) in earlier ranges, a few numbers per range
+    gathered on the driver.  Equal values share a range, so ranks are exact.
     """
     spark = df.sparkSession
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    v = F.col(value_col)
-    values = df.select(v.alias("__v")).where(F.col("__v").isNotNull()).distinct()
-    bounds = []
-    if n > 1:
-        probs = [i / n for i in range(1, n)]
-        bounds = sorted(set(values.approxQuantile("__v", probs, 0.001))) if values.take(1) else []
-    bucketed = values.withColumn("__b", _bucket_expr(F.col("__v"), bounds))
-    per_bucket = {r["__b"]: r["n"] for r in
-                  bucketed.groupBy("__b").agg(F.count(F.lit(1)).alias("n")).collect()}
-    # Distinct values in higher ranges come first in a descending rank.
+    counted = (df.select(F.col(value_col).alias("__v")).where(F.col("__v").isNotNull())
+               .groupBy("__v").agg(F.count(F.lit(1)).alias("__rows")))
+    bounds: list[float] = []
+    if n > 1 and counted.take(1):
+        bounds = sorted(set(counted.approxQuantile("__v", [i / n for i in range(1, n)], 0.001)))
+    bucketed = counted.withColumn("__b", _bucket_expr(F.col("__v"), bounds))
+    weight = F.lit(1).cast("long") if dense else F.col("__rows")
+    per_bucket = {r["__b"]: r["w"] for r in bucketed.groupBy("__b").agg(F.sum(weight).alias("w")).collect()}
     offsets, running = {}, 0
-    for b in sorted(per_bucket, reverse=True):
+    for b in sorted(per_bucket, reverse=descending):
         offsets[b] = running
         running += per_bucket[b]
-    offset_expr = F.lit(0)
+    offset_expr = F.lit(0).cast("long")
     for b, off in offsets.items():
-        offset_expr = F.when(F.col("__b") == b, F.lit(off)).otherwise(offset_expr)
-    w = Window.partitionBy("__b").orderBy(F.col("__v").desc())
-    ranked = bucketed.select(
-        "__v", (F.row_number().over(w) + offset_expr).cast("long").alias("__rank"))
-    joined = df.join(ranked, v == F.col("__v"), "left")
-    return (joined.withColumn(out, F.coalesce(F.col("__rank"), F.lit(running + 1).cast("long")))
+        offset_expr = F.when(F.col("__b") == b, F.lit(off).cast("long")).otherwise(offset_expr)
+    order = F.col("__v").desc() if descending else F.col("__v").asc()
+    w = Window.partitionBy("__b").orderBy(order)
+    # Within a range: rows ahead of this value = running weight up to the previous value.
+    before = F.coalesce(F.sum(weight).over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    ranked = bucketed.select("__v", (before + offset_expr + 1).cast("long").alias("__rank"))
+    return ranked, running + 1
+
+
+def global_rank(df: DataFrame, value_col: str, out: str, descending: bool = True,
+                dense: bool = True, buckets: int | None = None) -> DataFrame:
+    """Add ``out``: rank of ``value_col`` over all rows, nulls after every value.
+
+    ``dense`` gives ``dense_rank`` (equal values share a rank, no gaps);
+    otherwise ``rank`` (1 + number of rows strictly ahead).  Rows are joined
+    back to their value's rank; adaptive execution splits a value that very
+    many rows share.
+    """
+    ranked, after_last = _value_ranks(df, value_col, descending, dense, buckets)
+    joined = df.join(ranked, F.col(value_col) == F.col("__v"), "left")
+    return (joined.withColumn(out, F.coalesce(F.col("__rank"), F.lit(after_last).cast("long")))
             .drop("__v", "__rank"))
+
+
+def dense_rank_desc(df: DataFrame, value_col: str, out: str, buckets: int | None = None) -> DataFrame:
+    """``dense_rank() over (order by value desc nulls last)`` without one global task."""
+    return global_rank(df, value_col, out, descending=True, dense=True, buckets=buckets)

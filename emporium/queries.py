@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emporium import config
-from emporium.plans import bronze, gold, reports, silver
+from emporium.plans import approximate, bronze, customer_history, gold, reports, silver
+from emporium.plans import orders_analytics as oa
+from emporium.plans import web_analytics as wa
 from emporium.session import prepare
 from emporium.sources.tables import TableFolder
 
@@ -184,3 +186,167 @@ def segment_revenue_from_raw(spark: SparkSession, folder: str) -> DataFrame:
         silver.dim_customers(bronze.bronze_customers(layers.t.raw_customers), layers.t.country_regions),
         silver.fct_orders(bronze.bronze_orders(layers.t.raw_orders)))
     return reports.segment_revenue(mart)
+
+
+# Order analytics ------------------------------------------------------------
+
+
+
+def latest_product_versions(spark: SparkSession, folder: str) -> DataFrame:
+    return oa.latest_product_versions(Layers(spark, folder).t.raw_products)
+
+
+def revenue_by_category_daily(spark: SparkSession, folder: str) -> DataFrame:
+    layers = Layers(spark, folder)
+    return oa.revenue_by_category_daily(layers.fct_orders, oa.latest_product_versions(layers.t.raw_products))
+
+
+def revenue_by_region_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    layers = Layers(spark, folder)
+    regions = oa.customer_regions(layers.bronze_customers, layers.t.country_regions)
+    return oa.revenue_by_region_monthly(layers.fct_orders, regions)
+
+
+def weekly_revenue_iso(spark: SparkSession, folder: str) -> DataFrame:
+    return oa.weekly_revenue_iso(Layers(spark, folder).fct_orders)
+
+
+def top_products_by_category(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    layers = Layers(spark, folder)
+    return oa.top_products_by_category(layers.fct_orders, oa.latest_product_versions(layers.t.raw_products), k)
+
+
+def customer_rfm(spark: SparkSession, folder: str) -> DataFrame:
+    return oa.customer_rfm(Layers(spark, folder).fct_orders)
+
+
+def cohort_retention_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    return oa.cohort_retention_monthly(Layers(spark, folder).fct_orders)
+
+
+def refund_rate_by_product(spark: SparkSession, folder: str) -> DataFrame:
+    return oa.refund_rate_by_product(Layers(spark, folder).fct_orders)
+
+
+def product_copurchase_pairs(spark: SparkSession, folder: str, min_baskets: int = 3) -> DataFrame:
+    return oa.product_copurchase_pairs(Layers(spark, folder).fct_orders, min_baskets)
+
+
+def customer_order_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    return oa.customer_order_gaps(Layers(spark, folder).fct_orders)
+
+
+def discount_floor_orders(spark: SparkSession, folder: str) -> DataFrame:
+    return oa.discount_floor_orders(Layers(spark, folder).fct_orders)
+
+
+def new_vs_returning_daily(spark: SparkSession, folder: str) -> DataFrame:
+    return oa.new_vs_returning_daily(Layers(spark, folder).fct_orders)
+
+
+def order_status_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    return oa.order_status_transitions(Layers(spark, folder).t.raw_orders)
+
+
+def late_arriving_orders(spark: SparkSession, folder: str) -> DataFrame:
+    return oa.late_arriving_orders(Layers(spark, folder).t.raw_orders)
+
+
+def product_price_changes(spark: SparkSession, folder: str) -> DataFrame:
+    return oa.product_price_changes(Layers(spark, folder).t.raw_products)
+
+
+def fct_orders_reconciliation(spark: SparkSession, folder: str,
+                              cut: dt.datetime = config.INCREMENTAL_CUT) -> DataFrame:
+    layers = Layers(spark, folder)
+    incremental = silver.fct_orders_incremental(layers.bronze_orders, layers.stored_fact_before(cut))
+    return oa.fct_orders_reconciliation(incremental, layers.fct_orders)
+
+
+# Web analytics --------------------------------------------------------------
+
+def session_duration_by_source(spark: SparkSession, folder: str) -> DataFrame:
+    return wa.session_duration_by_source(Layers(spark, folder).bronze_events)
+
+
+def cart_abandonment_daily(spark: SparkSession, folder: str) -> DataFrame:
+    return wa.cart_abandonment_daily(Layers(spark, folder).bronze_events)
+
+
+def first_touch_source(spark: SparkSession, folder: str) -> DataFrame:
+    return wa.first_touch_source(Layers(spark, folder).bronze_events)
+
+
+def hourly_event_volume(spark: SparkSession, folder: str) -> DataFrame:
+    return wa.hourly_event_volume(Layers(spark, folder).bronze_events)
+
+
+def daily_active_customers(spark: SparkSession, folder: str) -> DataFrame:
+    return wa.daily_active_customers(Layers(spark, folder).t.raw_events)
+
+
+def event_load_latency_daily(spark: SparkSession, folder: str) -> DataFrame:
+    return wa.event_load_latency_daily(Layers(spark, folder).t.raw_events)
+
+
+def session_step_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    return wa.session_step_transitions(Layers(spark, folder).fct_web_events)
+
+
+def ordered_funnel_by_source(spark: SparkSession, folder: str) -> DataFrame:
+    return wa.ordered_funnel_by_source(Layers(spark, folder).fct_web_events)
+
+
+def sessions_by_inactivity_gap(spark: SparkSession, folder: str,
+                               gap_minutes: int = config.SESSION_GAP_MINUTES) -> DataFrame:
+    return wa.sessions_by_inactivity_gap(Layers(spark, folder).t.raw_events, gap_minutes)
+
+
+def web_to_order_conversion_daily(spark: SparkSession, folder: str) -> DataFrame:
+    layers = Layers(spark, folder)
+    return wa.web_to_order_conversion_daily(layers.t.raw_events, layers.fct_orders)
+
+
+def last_touch_order_attribution(spark: SparkSession, folder: str) -> DataFrame:
+    layers = Layers(spark, folder)
+    return wa.last_touch_order_attribution(layers.fct_orders, layers.bronze_events)
+
+
+def customer_360(spark: SparkSession, folder: str) -> DataFrame:
+    layers = Layers(spark, folder)
+    return wa.customer_360(layers.dim_customers, layers.fct_orders, layers.bronze_events)
+
+
+def source_freshness(spark: SparkSession, folder: str) -> DataFrame:
+    t = Layers(spark, folder).t
+    return wa.source_freshness({n: t.table(n) for n in ["raw_customers", "raw_products", "raw_orders",
+                                                         "raw_events"]})
+
+
+# Customer history -----------------------------------------------------------
+
+def customer_history_scd2(spark: SparkSession, folder: str) -> DataFrame:
+    t = Layers(spark, folder).t
+    return customer_history.customer_history_scd2(t.raw_customers, t.country_regions)
+
+
+def customer_identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    return customer_history.customer_identity_clusters(Layers(spark, folder).t.raw_customers)
+
+
+# Approximate figures --------------------------------------------------------
+
+def approx_daily_active_customers(spark: SparkSession, folder: str) -> DataFrame:
+    return approximate.approx_daily_active_customers(Layers(spark, folder).t.raw_events)
+
+
+def approx_distinct_sessions_by_source(spark: SparkSession, folder: str) -> DataFrame:
+    return approximate.approx_distinct_sessions_by_source(Layers(spark, folder).t.raw_events)
+
+
+def approx_order_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return approximate.approx_order_value_quantiles(Layers(spark, folder).fct_orders)
+
+
+def approx_top_products(spark: SparkSession, folder: str) -> DataFrame:
+    return approximate.approx_top_products(Layers(spark, folder).fct_orders)
