@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emporium import config
-from emporium.plans import approximate, bronze, customer_history, gold, reports, silver
+from emporium.plans import approximate, bronze, customer_history, gold, quality, reports, silver
 from emporium.plans import orders_analytics as oa
 from emporium.plans import web_analytics as wa
 from emporium.session import prepare
@@ -350,3 +350,53 @@ def approx_order_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_top_products(spark: SparkSession, folder: str) -> DataFrame:
     return approximate.approx_top_products(Layers(spark, folder).fct_orders)
+
+
+# Quality checks -------------------------------------------------------------
+
+
+
+def _checked_tables(layers: Layers) -> dict[str, DataFrame]:
+    return {
+        "raw_customers": layers.t.raw_customers,
+        "bronze_customers": layers.bronze_customers, "bronze_products": layers.bronze_products,
+        "bronze_orders": layers.bronze_orders, "bronze_events": layers.bronze_events,
+        "dim_customers": layers.dim_customers, "dim_products": layers.dim_products,
+        "dim_dates": layers.dim_dates, "fct_orders": layers.fct_orders,
+        "fct_web_events": layers.fct_web_events,
+        "customer_revenue_mart": layers.customer_revenue_mart,
+        "daily_revenue_mart": layers.daily_revenue_mart,
+        "marketing_funnel_mart": layers.marketing_funnel_mart,
+    }
+
+
+def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.not_null_report(_checked_tables(Layers(spark, folder)))
+
+
+def check_unique(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.unique_report(_checked_tables(Layers(spark, folder)))
+
+
+def check_accepted_values(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.accepted_values_report(_checked_tables(Layers(spark, folder)))
+
+
+def check_relationships(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.relationships_report(_checked_tables(Layers(spark, folder)))
+
+
+def check_non_negative(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.non_negative_report(_checked_tables(Layers(spark, folder)))
+
+
+def check_row_rule(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.row_rule_report(Layers(spark, folder).fct_orders)
+
+
+def quality_report_bronze_silver(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.quality_report(_checked_tables(Layers(spark, folder)), quality.BRONZE_SILVER_CHECKS)
+
+
+def quality_report_gold(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.quality_report(_checked_tables(Layers(spark, folder)), quality.GOLD_CHECKS)
