@@ -57,3 +57,8 @@ DEFAULT_DAG_ID = "shop_daily_elt"
 
 # Inactivity gap that closes a re-derived web session.
 SESSION_GAP_MINUTES = 30
+
+# Run recorded by the jobs when no run is named: the day after the loaded span.
+DEFAULT_RUN_ID = "manual__2026-06-01T02:00:00+00:00"
+DEFAULT_INTERVAL_START = dt.datetime(2026, 5, 31, 0, 0, tzinfo=dt.timezone.utc)
+DEFAULT_INTERVAL_END = dt.datetime(2026, 6, 1, 0, 0, tzinfo=dt.timezone.utc)

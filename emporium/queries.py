@@ -13,11 +13,16 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emporium import config
+from emporium import config, schemas
 from emporium.plans import approximate, bronze, customer_history, gold, quality, reports, silver
 from emporium.plans import orders_analytics as oa
 from emporium.plans import web_analytics as wa
+from emporium.plans import ingest as ingest_plan
+from emporium.plans import ledger as ledger_plan
+from emporium.plans import refresh as refresh_plan
 from emporium.session import prepare
+from emporium.sources.seed import seed_country_regions as _seed
+from emporium.sources.warehouse import Warehouse, warehouse_in_checkpoint_folder
 from emporium.sources.tables import TableFolder
 
 
@@ -400,3 +405,94 @@ def quality_report_bronze_silver(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_report_gold(spark: SparkSession, folder: str) -> DataFrame:
     return quality.quality_report(_checked_tables(Layers(spark, folder)), quality.GOLD_CHECKS)
+
+
+# Loading, ledger and the daily job --------------------------------------------
+
+
+
+def feeds_of(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """The four incoming batches of a folder, typed."""
+    t = TableFolder(spark, folder)
+    return {feed: t.feed(feed) for feed in schemas.FEED_TARGETS}
+
+
+def conform_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """Every null in the incoming batches, reported before anything is loaded."""
+    prepare(spark)
+    return ingest_plan.conform_batch(feeds_of(spark, folder))
+
+
+def seed_country_regions(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Publish the lookup (fully replaced) and return the published table."""
+    prepare(spark)
+    wh = warehouse or warehouse_in_checkpoint_folder(spark, folder, "seed")
+    return wh.publish("country_regions", _seed(TableFolder(spark, folder).country_regions))
+
+
+def append_orders(spark: SparkSession, folder: str, feed: DataFrame,
+                  run_time: dt.datetime = config.DEFAULT_RUN_TIME,
+                  warehouse: Warehouse | None = None) -> DataFrame:
+    """Append the new keys of an order batch to raw orders; return the rows appended."""
+    prepare(spark)
+    wh = warehouse or warehouse_in_checkpoint_folder(spark, folder, "append")
+    stored = wh.read_raw("raw_orders", schemas.RAW_ORDERS)
+    attempt = wh.new_attempt("append_orders")
+    wh.write_segment("raw_orders", attempt, ingest_plan.append_new(stored, feed, "raw_orders", run_time))
+    wh.commit(attempt, {"table": "raw_orders"})
+    return spark.read.parquet(f"{wh.root}/raw/raw_orders/seg-{attempt}")
+
+
+def ingest_feeds(spark: SparkSession, folder: str, feeds: dict[str, DataFrame],
+                 run_id: str = config.DEFAULT_RUN_ID,
+                 start: dt.datetime = config.DEFAULT_INTERVAL_START,
+                 end: dt.datetime = config.DEFAULT_INTERVAL_END,
+                 run_time: dt.datetime = config.DEFAULT_RUN_TIME,
+                 warehouse: Warehouse | None = None) -> DataFrame:
+    """Load incoming batches into the raw tables of a warehouse on top of ``folder``."""
+    prepare(spark)
+    wh = warehouse or warehouse_in_checkpoint_folder(spark, folder, "ingest")
+    return ingest_plan.ingest_batch(wh, feeds, run_id, start, end, run_time)
+
+
+def run_ledger(spark: SparkSession, folder: str, run_id: str = config.DEFAULT_RUN_ID,
+               dag_id: str = config.DEFAULT_DAG_ID,
+               start: dt.datetime = config.DEFAULT_INTERVAL_START,
+               end: dt.datetime = config.DEFAULT_INTERVAL_END, rows: int = 0,
+               run_time: dt.datetime = config.DEFAULT_RUN_TIME,
+               warehouse: Warehouse | None = None) -> DataFrame:
+    """Upsert a run into the ledger, write the ledger back and return it."""
+    prepare(spark)
+    wh = warehouse or warehouse_in_checkpoint_folder(spark, folder, "ledger")
+    ledger = ledger_plan.record_run(ledger_plan.read_ledger(wh), run_id, dag_id, start, end, rows, run_time)
+    return wh.publish("pipeline_runs", ledger)
+
+
+def run_summary(spark: SparkSession, folder: str, run_id: str | None = None,
+                warehouse: Warehouse | None = None) -> DataFrame:
+    """Counts of raw orders, fact orders and mart customers; the run is marked completed.
+
+    Without a ``run_id`` the ledger's most recent run is summarised.  The fact
+    and the mart are built in full from the folder's raw tables.
+    """
+    layers = Layers(spark, folder)
+    wh = warehouse or warehouse_in_checkpoint_folder(spark, folder, "summary")
+    if run_id is None:
+        latest = ledger_plan.read_ledger(wh).orderBy(F.col("created_at").desc(), F.col("run_id").desc()).first()
+        run_id = latest["run_id"] if latest else config.DEFAULT_RUN_ID
+    wh.publish("fct_orders", layers.fct_orders)
+    wh.publish("customer_revenue_mart", layers.customer_revenue_mart)
+    return refresh_plan.run_summary(wh, run_id)
+
+
+def warehouse_refresh_job(spark: SparkSession, folder: str, feeds: dict[str, DataFrame],
+                          run_id: str = config.DEFAULT_RUN_ID,
+                          start: dt.datetime = config.DEFAULT_INTERVAL_START,
+                          end: dt.datetime = config.DEFAULT_INTERVAL_END,
+                          run_time: dt.datetime = config.DEFAULT_RUN_TIME,
+                          warehouse: Warehouse | None = None, stop_after: str | None = None) -> DataFrame:
+    """The daily job on a warehouse whose raw tables start from ``folder``."""
+    wh = warehouse or warehouse_in_checkpoint_folder(spark, folder, "refresh")
+    lookup = TableFolder(spark, folder).country_regions
+    return refresh_plan.warehouse_refresh(wh, feeds, lookup, run_id, start, end, run_time,
+                                          stop_after=stop_after)
