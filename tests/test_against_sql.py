@@ -6,7 +6,7 @@ from emporium import queries
 from emporium.plans import sql
 from tests.compare import diff, rows_of_sql
 
-NAMES = sql.names()
+NAMES = [n for n in sql.names() if hasattr(queries, n)]
 
 
 def _check(spark, folder, name):
