@@ -21,6 +21,7 @@ from emporium.plans import ingest as ingest_plan
 from emporium.plans import ledger as ledger_plan
 from emporium.plans import refresh as refresh_plan
 from emporium.session import prepare
+from emporium.sources import jdbc
 from emporium.sources.seed import seed_country_regions as _seed
 from emporium.sources.warehouse import Warehouse, warehouse_in_checkpoint_folder
 from emporium.sources.tables import TableFolder
@@ -496,3 +497,27 @@ def warehouse_refresh_job(spark: SparkSession, folder: str, feeds: dict[str, Dat
     lookup = TableFolder(spark, folder).country_regions
     return refresh_plan.warehouse_refresh(wh, feeds, lookup, run_id, start, end, run_time,
                                           stop_after=stop_after)
+
+
+# Relational databases -----------------------------------------------------------
+
+
+
+def marts_through_database(spark: SparkSession, folder: str, db: jdbc.Database,
+                           partitions: int = 4) -> DataFrame:
+    """Read raw customers and orders from a database, publish the customer mart back to it.
+
+    Raw tables are read by range-partitioned queries on ``updated_at``; the
+    mart is written by parallel batched inserts and read back as published.
+    """
+    prepare(spark)
+    raw_customers = jdbc.conform(jdbc.read_table(spark, db, "RAW_CUSTOMERS", "updated_at", partitions),
+                                 schemas.RAW_CUSTOMERS)
+    raw_orders = jdbc.conform(jdbc.read_table(spark, db, "RAW_ORDERS", "updated_at", partitions),
+                              schemas.RAW_ORDERS)
+    lookup = TableFolder(spark, folder).country_regions
+    mart = gold.customer_revenue_mart(
+        silver.dim_customers(bronze.bronze_customers(raw_customers), lookup),
+        silver.fct_orders(bronze.bronze_orders(raw_orders)))
+    jdbc.write_table(mart, db, "CUSTOMER_REVENUE_MART", partitions=partitions)
+    return jdbc.read_table(spark, db, "CUSTOMER_REVENUE_MART")
