@@ -46,7 +46,7 @@ def build_silver(warehouse, spark) -> dict[str, DataFrame]:
     }
     if warehouse.has_table("fct_orders"):
         stored = warehouse.read_table("fct_orders")
-        fact = silver.fct_orders_incremental(b["bronze_orders"], stored)
+        fact = silver.fct_orders_incremental(raw["raw_orders"], stored)
     else:
         fact = silver.fct_orders(b["bronze_orders"])
     s["fct_orders"] = warehouse.publish("fct_orders", fact)

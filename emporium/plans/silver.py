@@ -74,23 +74,26 @@ def fct_orders(bronze_orders: DataFrame) -> DataFrame:
     return order_facts(bronze_orders)
 
 
-def incremental_delta(bronze_orders: DataFrame, stored_fact: DataFrame) -> DataFrame:
+def incremental_delta(raw_orders: DataFrame, stored_fact: DataFrame) -> DataFrame:
     """Latest order versions changed at or after the stored fact's newest ``updated_at``.
 
     The mark is table-wide and inclusive; it is read once and fixed as a
-    literal.  Filtering after the dedupe equals filtering before it, because
-    ``updated_at`` leads the version order, so the filter reaches the scan.
+    literal.  The raw versions are filtered before the latest-version step:
+    ``updated_at`` leads the version order, so an order's latest version is at
+    or after the mark exactly when some version is, and the latest among
+    those is the same row.  The filter therefore reaches the Parquet scan.
     """
+    from emporium.plans.bronze import bronze_orders
     mark = high_water_mark(stored_fact, "updated_at", config.EMPTY_MARK)
-    return at_or_after(bronze_orders, "updated_at", mark)
+    return bronze_orders(at_or_after(raw_orders, "updated_at", mark))
 
 
-def fct_orders_incremental(bronze_orders: DataFrame, stored_fact: DataFrame) -> DataFrame:
+def fct_orders_incremental(raw_orders: DataFrame, stored_fact: DataFrame) -> DataFrame:
     """Upsert the high-water-mark delta into the stored fact on ``order_id``.
 
     Versions changed below the mark are missed until a full build.
     """
-    delta = order_facts(incremental_delta(bronze_orders, stored_fact))
+    delta = order_facts(incremental_delta(raw_orders, stored_fact))
     return keyed_upsert(stored_fact.select(*FCT_ORDER_COLUMNS), delta.select(*FCT_ORDER_COLUMNS),
                         ["order_id"])
 

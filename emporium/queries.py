@@ -137,13 +137,13 @@ def fct_orders(spark: SparkSession, folder: str) -> DataFrame:
 def incremental_delta(spark: SparkSession, folder: str,
                       cut: dt.datetime = config.INCREMENTAL_CUT) -> DataFrame:
     layers = Layers(spark, folder)
-    return silver.incremental_delta(layers.bronze_orders, layers.stored_fact_before(cut))
+    return silver.incremental_delta(layers.t.raw_orders, layers.stored_fact_before(cut))
 
 
 def fct_orders_incremental(spark: SparkSession, folder: str,
                            cut: dt.datetime = config.INCREMENTAL_CUT) -> DataFrame:
     layers = Layers(spark, folder)
-    return silver.fct_orders_incremental(layers.bronze_orders, layers.stored_fact_before(cut))
+    return silver.fct_orders_incremental(layers.t.raw_orders, layers.stored_fact_before(cut))
 
 
 def fct_web_events(spark: SparkSession, folder: str) -> DataFrame:
@@ -265,7 +265,7 @@ def product_price_changes(spark: SparkSession, folder: str) -> DataFrame:
 def fct_orders_reconciliation(spark: SparkSession, folder: str,
                               cut: dt.datetime = config.INCREMENTAL_CUT) -> DataFrame:
     layers = Layers(spark, folder)
-    incremental = silver.fct_orders_incremental(layers.bronze_orders, layers.stored_fact_before(cut))
+    incremental = silver.fct_orders_incremental(layers.t.raw_orders, layers.stored_fact_before(cut))
     return oa.fct_orders_reconciliation(incremental, layers.fct_orders)
 
 

@@ -88,7 +88,7 @@ def test_second_batch_incremental(spark, folder):
     assert sorted(r.order_id for r in appended.collect()) == ["N2", "N6", "N7"]
     stored = silver.fct_orders(bronze.bronze_orders(raw))
     both = raw.unionByName(appended)
-    inc = {r.order_id: r for r in silver.fct_orders_incremental(bronze.bronze_orders(both), stored).collect()}
+    inc = {r.order_id: r for r in silver.fct_orders_incremental(both, stored).collect()}
     full = {r.order_id: r for r in silver.fct_orders(bronze.bronze_orders(both)).collect()}
     assert len(inc) == 6 and len(full) == 7
     assert inc["N5"].status == "refunded" and inc["N2"].status == "refunded"
