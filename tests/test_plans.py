@@ -26,14 +26,12 @@ def plan_text(df) -> str:
 
 
 def single_partition_windows(plan: str) -> int:
-    lines = plan.splitlines()
+    """Windows without a partition spec: every row of their input meets in one task."""
     found = 0
-    for i, line in enumerate(lines):
-        if "Window [" in line and "WindowGroupLimit" not in line:
-            for below in lines[i + 1:]:
-                if "Exchange" in below:
-                    found += "SinglePartition" in below
-                    break
+    for part in plan.split("windowspecdefinition(")[1:]:
+        first = part.split(",", 1)[0].strip()
+        if first.startswith("specifiedwindowframe") or first.endswith(("NULLS FIRST", "NULLS LAST")):
+            found += 1
     return found
 
 
