@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from emporium.session import cut_lineage
+
 
 def _bucket_expr(value, bounds):
     expr = F.lit(len(bounds))
@@ -25,8 +27,8 @@ def _value_ranks(df: DataFrame, value_col: str, descending: bool, dense: bool,
     """
     spark = df.sparkSession
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    counted = (df.select(F.col(value_col).alias("__v")).where(F.col("__v").isNotNull())
-               .groupBy("__v").agg(F.count(F.lit(1)).alias("__rows")))
+    counted = cut_lineage(df.select(F.col(value_col).alias("__v")).where(F.col("__v").isNotNull())
+                          .groupBy("__v").agg(F.count(F.lit(1)).alias("__rows")))
     bounds: list[float] = []
     if n > 1 and counted.take(1):
         bounds = sorted(set(counted.approxQuantile("__v", [i / n for i in range(1, n)], 0.001)))
@@ -57,6 +59,7 @@ def global_rank(df: DataFrame, value_col: str, out: str, descending: bool = True
     back to their value's rank; adaptive execution splits a value that very
     many rows share.
     """
+    df = cut_lineage(df)
     ranked, after_last = _value_ranks(df, value_col, descending, dense, buckets)
     joined = df.join(ranked, F.col(value_col) == F.col("__v"), "left")
     return (joined.withColumn(out, F.coalesce(F.col("__rank"), F.lit(after_last).cast("long")))

@@ -11,6 +11,7 @@ from emporium.functions.money import ratio
 from emporium.operators.ordered import (as_of_latest, previous_value, running_count,
                                         time_bucket)
 from emporium.schemas import MONEY_SUM
+from emporium.session import cut_lineage
 
 STEP_NAMES = [step for step, _ in config.FUNNEL_STEPS]
 
@@ -98,23 +99,23 @@ def ordered_funnel_by_source(fct_web_events: DataFrame) -> DataFrame:
     """Sessions per source reaching each funnel step after all earlier steps, in order.
 
     Step k is reached at the first position holding step k's name after the
-    position where step k-1 was reached.  Each step is one aggregation over
-    that step's events joined to the previous step's per-session positions,
-    so no session's events are ever ordered inside a single task.
+    position where step k-1 was reached.  The numbered events are written
+    once (a reliable checkpoint); each step is then one aggregation over that
+    step's events joined to the previous step's per-session positions, so no
+    session's events are ever ordered inside a single task.
     """
-    events = fct_web_events.select("session_id", "event_name",
-                                   F.col("event_sequence_in_session").alias("pos"))
-    sessions = fct_web_events.groupBy("session_id").agg(F.min("utm_source").alias("utm_source"))
-    reached = (events.where(F.col("event_name") == STEP_NAMES[0])
-               .groupBy("session_id").agg(F.min("pos").alias("p1")))
-    result = sessions.join(reached, "session_id", "left")
-    prev = reached.withColumnRenamed("p1", "__prev")
+    numbered = cut_lineage(fct_web_events.select(
+        "session_id", "event_name", "utm_source", F.col("event_sequence_in_session").alias("pos")))
+    sessions = numbered.groupBy("session_id").agg(F.min("utm_source").alias("utm_source"))
+    events = numbered.where(F.col("event_name").isin(STEP_NAMES)).select("session_id", "event_name", "pos")
+    prev = cut_lineage(events.where(F.col("event_name") == STEP_NAMES[0])
+                       .groupBy("session_id").agg(F.min("pos").alias("__prev")))
+    result = sessions.join(prev.withColumnRenamed("__prev", "p1"), "session_id", "left")
     for k, step in enumerate(STEP_NAMES[1:], start=2):
         cand = events.where(F.col("event_name") == step).join(prev, "session_id")
-        nxt = (cand.where(F.col("pos") > F.col("__prev")).groupBy("session_id")
-               .agg(F.min("pos").alias(f"p{k}")))
-        result = result.join(nxt, "session_id", "left")
-        prev = nxt.withColumnRenamed(f"p{k}", "__prev")
+        prev = cut_lineage(cand.where(F.col("pos") > F.col("__prev")).groupBy("session_id")
+                           .agg(F.min("pos").alias("__prev")))
+        result = result.join(prev.withColumnRenamed("__prev", f"p{k}"), "session_id", "left")
     cols = ["reached_page_view", "reached_product_view", "reached_add_to_cart", "reached_checkout",
             "reached_purchase"]
     return result.groupBy("utm_source").agg(

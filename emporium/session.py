@@ -53,3 +53,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
     return root.rstrip("/")
+
+
+def cut_lineage(df):
+    """Materialise ``df`` as a reliable checkpoint in the cluster's checkpoint folder.
+
+    Later jobs read the written rows instead of recomputing the plan, and a
+    lost executor cannot force recomputation past this point.
+    """
+    spark = df.sparkSession
+    sc = spark.sparkContext
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(checkpoint_root(spark))
+    return df.checkpoint(eager=True)
