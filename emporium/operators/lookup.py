@@ -1,4 +1,4 @@
-"""Lookups against small reference tables."""
+"""Lookups against small code tables."""
 
 from __future__ import annotations
 
