@@ -262,3 +262,24 @@ def fct_orders_reconciliation(incremental: DataFrame, full: DataFrame) -> DataFr
         "order_id",
         F.col("__a.status").alias("incremental_status"), F.col("__a.updated_at").alias("incremental_updated_at"),
         F.col("__b.status").alias("full_status"), F.col("__b.updated_at").alias("full_updated_at"))
+
+
+def late_order_corrections(raw_orders: DataFrame) -> DataFrame:
+    """Per load day: order versions the incremental refresh would miss.
+
+    A daily incremental refresh keeps versions changed at or after the newest
+    ``updated_at`` loaded on earlier days (its high-water mark).  A version
+    loaded on day d whose ``updated_at`` is below that mark never reaches the
+    incremental fact until a full build.  The running mark is computed over
+    one row per load day (a bounded series) and joined back to the versions.
+    """
+    loads = raw_orders.select("order_id", "updated_at", F.to_date("ingested_at").alias("load_date"))
+    daily = loads.groupBy("load_date").agg(F.max("updated_at").alias("__newest"))
+    w = Window.orderBy("load_date").rowsBetween(Window.unboundedPreceding, -1)
+    marks = daily.select("load_date", F.max("__newest").over(w).alias("mark"))
+    flagged = loads.join(marks, "load_date").withColumn(
+        "__missed", F.col("mark").isNotNull() & (F.col("updated_at") < F.col("mark")))
+    return flagged.groupBy("load_date", "mark").agg(
+        F.count(F.lit(1)).alias("versions"),
+        F.count_if("__missed").alias("missed_versions"),
+        F.countDistinct(F.when(F.col("__missed"), F.col("order_id"))).alias("missed_orders"))

@@ -521,3 +521,8 @@ def marts_through_database(spark: SparkSession, folder: str, db: jdbc.Database,
         silver.fct_orders(bronze.bronze_orders(raw_orders)))
     jdbc.write_table(mart, db, "CUSTOMER_REVENUE_MART", partitions=partitions)
     return jdbc.read_table(spark, db, "CUSTOMER_REVENUE_MART")
+
+
+def late_order_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """Per load day, order versions below the incremental high-water mark of earlier loads."""
+    return oa.late_order_corrections(Layers(spark, folder).t.raw_orders)

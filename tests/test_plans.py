@@ -7,7 +7,7 @@ from emporium import queries
 
 # Queries whose plan may hold a single-partition window: the trailing mean of
 # the daily mart runs over one row per day of a bounded calendar window.
-BOUNDED_SERIES = {"daily_revenue_mart", "report_recent_revenue", "check_not_null", "check_unique",
+BOUNDED_SERIES = {"late_order_corrections", "daily_revenue_mart", "report_recent_revenue", "check_not_null", "check_unique",
                   "check_non_negative", "quality_report_gold"}
 
 PURE = [n for n in (
@@ -18,7 +18,7 @@ PURE = [n for n in (
     "customer_order_gaps new_vs_returning_daily session_step_transitions ordered_funnel_by_source "
     "sessions_by_inactivity_gap last_touch_order_attribution customer_360 customer_history_scd2 "
     "web_to_order_conversion_daily check_not_null check_unique quality_report_bronze_silver "
-    "quality_report_gold incremental_delta").split()]
+    "quality_report_gold incremental_delta late_order_corrections").split()]
 
 
 def plan_text(df) -> str:
