@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from emporium.functions.dates import utc_date
 from emporium.functions.money import to_money

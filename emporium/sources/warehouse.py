@@ -63,20 +63,6 @@ class Warehouse:
         if not fs.rename(tmp, self._path(p)) and not fs.exists(self._path(p)):
             raise OSError(f"could not publish marker {p}")
 
-    def _read_marker(self, p: str) -> dict:
-        fs = self._fs(p)
-        stream = fs.open(self._path(p))
-        try:
-            reader = self._jvm.java.io.BufferedReader(self._jvm.java.io.InputStreamReader(stream))
-            lines = []
-            line = reader.readLine()
-            while line is not None:
-                lines.append(line)
-                line = reader.readLine()
-            return json.loads("\n".join(lines))
-        finally:
-            stream.close()
-
     # -- raw, append-only tables ----------------------------------------------
     def _committed_attempts(self) -> set[str]:
         return {n for n in self._children(f"{self.root}/raw/_commits") if not n.startswith(".")}
