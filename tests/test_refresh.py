@@ -108,3 +108,20 @@ def test_resume_after_stop_equals_uninterrupted(spark, stage, uninterrupted):
     raw = wh.read_raw("raw_orders", schemas.RAW_ORDERS)
     assert raw.count() == raw.select("order_id", "updated_at").distinct().count()
     assert read_ledger(wh).where(F.col("run_id") == RUN).count() == 1
+
+
+def test_uncommitted_segment_stays_invisible(spark):
+    """A load that stopped after writing a segment but before its commit leaves no trace."""
+    from emporium.plans.ingest import append_new, ingest_batch
+    wh, _ = fresh(spark, country="US", stray="K3")
+    stored = wh.read_raw("raw_orders", schemas.RAW_ORDERS)
+    stray = wh.new_attempt("stopped")
+    wh.write_segment("raw_orders", stray, append_new(stored, golden.second_batch(spark), "raw_orders", AT))
+    assert wh.read_raw("raw_orders", schemas.RAW_ORDERS).count() == 6
+    out = {r.table_name: r.new_rows for r in
+           ingest_batch(wh, feeds_with_second_batch(spark), RUN, START, END, AT).collect()}
+    assert out["raw_orders"] == 3
+    again = {r.table_name: r.new_rows for r in
+             ingest_batch(wh, feeds_with_second_batch(spark), RUN, START, END, AT).collect()}
+    assert again["raw_orders"] == 0
+    assert wh.read_raw("raw_orders", schemas.RAW_ORDERS).count() == 9
