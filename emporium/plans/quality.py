@@ -154,7 +154,9 @@ def quality_report(tables: Mapping[str, DataFrame], checks: Sequence[Check]) ->
                           for i, c in enumerate(group)])
         parts.append(fused.select(F.inline(stack)).select(F.lit(table).alias("table_name"), "*"))
     for check in checks:
-        df = tables.get(check.table)
+        if check.kind not in ("unique", "accepted_values", "relationships"):
+            continue
+        df = tables[check.table]
         if check.kind == "unique":
             bad = C.repeated_values(df, check.column)
         elif check.kind == "accepted_values":

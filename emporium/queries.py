@@ -9,6 +9,7 @@ returns the query's DataFrame, building every layer it needs in memory.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -362,18 +363,32 @@ def approx_top_products(spark: SparkSession, folder: str) -> DataFrame:
 
 
 
-def _checked_tables(layers: Layers) -> dict[str, DataFrame]:
-    return {
-        "raw_customers": layers.t.raw_customers,
-        "bronze_customers": layers.bronze_customers, "bronze_products": layers.bronze_products,
-        "bronze_orders": layers.bronze_orders, "bronze_events": layers.bronze_events,
-        "dim_customers": layers.dim_customers, "dim_products": layers.dim_products,
-        "dim_dates": layers.dim_dates, "fct_orders": layers.fct_orders,
-        "fct_web_events": layers.fct_web_events,
-        "customer_revenue_mart": layers.customer_revenue_mart,
-        "daily_revenue_mart": layers.daily_revenue_mart,
-        "marketing_funnel_mart": layers.marketing_funnel_mart,
-    }
+class _CheckedTables(Mapping):
+    """The tables the checks read, each built only when a check asks for it."""
+
+    NAMES = ["raw_customers", "bronze_customers", "bronze_products", "bronze_orders", "bronze_events",
+             "dim_customers", "dim_products", "dim_dates", "fct_orders", "fct_web_events",
+             "customer_revenue_mart", "daily_revenue_mart", "marketing_funnel_mart"]
+
+    def __init__(self, layers: Layers):
+        self.layers = layers
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name == "raw_customers":
+            return self.layers.t.raw_customers
+        if name not in self.NAMES:
+            raise KeyError(name)
+        return getattr(self.layers, name)
+
+    def __iter__(self):
+        return iter(self.NAMES)
+
+    def __len__(self) -> int:
+        return len(self.NAMES)
+
+
+def _checked_tables(layers: Layers) -> Mapping[str, DataFrame]:
+    return _CheckedTables(layers)
 
 
 def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
