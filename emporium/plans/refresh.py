@@ -6,7 +6,6 @@ import datetime as dt
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from emporium import config, schemas
 from emporium.plans import bronze, gold, quality, silver
@@ -15,6 +14,8 @@ from emporium.plans.ledger import mark_completed, read_ledger, summary_counts, s
 from emporium.session import prepare
 from emporium.sources.seed import seed_country_regions
 
+SILVER_TABLES = ["dim_customers", "dim_products", "dim_dates", "fct_orders", "fct_web_events"]
+
 STAGES = ["ingest", "seed", "silver", "gate_bronze_silver", "gold", "gate_gold", "summary"]
 
 
@@ -93,16 +94,25 @@ def warehouse_refresh(warehouse, feeds: Mapping[str, DataFrame], lookup: DataFra
     """
     spark = prepare(warehouse.spark)
     ingest_batch(warehouse, feeds, run_id, data_interval_start, data_interval_end, run_time)
+    for table in schemas.RAW_SCHEMAS:
+        warehouse.register_raw(table)
+    warehouse.register_table("raw", "pipeline_runs")
     _checkpoint("ingest", stop_after)
     warehouse.publish("country_regions", seed_country_regions(lookup))
+    warehouse.register_table("raw", "country_regions")
     _checkpoint("seed", stop_after)
     tables = build_silver(warehouse, spark)
+    for name in SILVER_TABLES:
+        warehouse.register_table("silver", name)
     _checkpoint("silver", stop_after)
     quality.enforce(quality.quality_report(tables, quality.BRONZE_SILVER_CHECKS), "bronze_silver")
     _checkpoint("gate_bronze_silver", stop_after)
     marts = build_gold(warehouse, tables, mart_start, mart_end)
+    for name in marts:
+        warehouse.register_table("gold", name)
     _checkpoint("gold", stop_after)
     quality.enforce(quality.quality_report(marts, quality.GOLD_CHECKS), "gold")
     _checkpoint("gate_gold", stop_after)
     summary = run_summary(warehouse, run_id)
-    return summary.where(F.lit(True))
+    warehouse.register_table("raw", "pipeline_runs")
+    return summary

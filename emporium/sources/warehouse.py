@@ -31,10 +31,11 @@ _SNAPSHOT = re.compile(r"^v-(\d{9})$")
 
 
 class Warehouse:
-    def __init__(self, spark: SparkSession, root: str, base: str | None = None):
+    def __init__(self, spark: SparkSession, root: str, base: str | None = None, catalog_prefix: str = ""):
         self.spark = spark
         self.root = root.rstrip("/")
         self.base = base.rstrip("/") if base else None
+        self.catalog_prefix = catalog_prefix
         self._jvm = spark.sparkContext._jvm
         self._conf = spark.sparkContext._jsc.hadoopConfiguration()
 
@@ -143,6 +144,38 @@ class Warehouse:
         df.createOrReplaceTempView(name)
         return df
 
+    # -- catalog ----------------------------------------------------------------
+    def database(self, layer: str) -> str:
+        """Create the layer's catalog database if absent (its folder inside the warehouse)."""
+        db = f"{self.catalog_prefix}{layer}"
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}` LOCATION '{self.root}/catalog/{db}.db'")
+        return db
+
+    def register_table(self, layer: str, name: str) -> str:
+        """Point catalog table ``<prefix><layer>.<name>`` at the table's current snapshot."""
+        db = self.database(layer)
+        qualified = f"`{db}`.`{name}`"
+        path = self.table_path(name)
+        if self.spark.catalog.tableExists(f"{db}.{name}"):
+            self.spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{path}'")
+            self.spark.sql(f"REFRESH TABLE {qualified}")
+        else:
+            self.spark.catalog.createTable(f"{db}.{name}", path=path, source="parquet")
+        return f"{db}.{name}"
+
+    def register_raw(self, table: str) -> str:
+        """Register a raw table as a catalog view over its base and committed segments."""
+        db = self.database("raw")
+        sources = []
+        if self.base and self._exists(f"{self.base}/{table}.parquet"):
+            sources.append(f"{self.base}/{table}.parquet")
+        sources.extend(self.raw_paths(table))
+        if not sources:
+            return f"{db}.{table}"
+        body = " UNION ALL ".join(f"SELECT * FROM parquet.`{p}`" for p in sources)
+        self.spark.sql(f"CREATE OR REPLACE VIEW `{db}`.`{table}` AS {body}")
+        return f"{db}.{table}"
+
 
 def warehouse_in_checkpoint_folder(spark: SparkSession, base: str | None = None,
                                    label: str = "warehouse") -> Warehouse:

@@ -125,3 +125,14 @@ def test_uncommitted_segment_stays_invisible(spark):
              ingest_batch(wh, feeds_with_second_batch(spark), RUN, START, END, AT).collect()}
     assert again["raw_orders"] == 0
     assert wh.read_raw("raw_orders", schemas.RAW_ORDERS).count() == 9
+
+
+def test_published_tables_are_in_the_catalog(spark):
+    wh = loaded(spark)
+    wh.catalog_prefix = ""
+    assert spark.table("gold.customer_revenue_mart").count() == 5
+    assert spark.table("silver.fct_orders").count() == 5
+    assert spark.table("raw.raw_orders").count() == 6
+    run(spark, wh, feeds_with_second_batch(spark))
+    assert spark.table("silver.fct_orders").count() == 6
+    assert spark.table("raw.raw_orders").count() == 9
