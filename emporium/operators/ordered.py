@@ -68,21 +68,6 @@ def previous_value(df: DataFrame, group_cols: Sequence[str], order_cols: Sequenc
             .drop("__bucket", "__lag", "__pos", "__carry"))
 
 
-def running_count(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[Column],
-                  bucket: Column, flag: str, out: str) -> DataFrame:
-    """Add ``out``: number of rows with ``flag`` true up to and including this one."""
-    b = df.withColumn("__bucket", bucket).withColumn("__f", F.col(flag).cast("long"))
-    keys = [*group_cols, "__bucket"]
-    w = (Window.partitionBy(*keys).orderBy(*order_cols)
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    local = b.withColumn("__local", F.sum("__f").over(w))
-    stats = b.groupBy(*keys).agg(F.sum("__f").alias("__n"))
-    offsets = _prefix(stats, group_cols, "__bucket", "__n", "__offset").drop("__n")
-    return (local.join(offsets, keys)
-            .withColumn(out, (F.col("__local") + F.col("__offset")).cast("long"))
-            .drop("__bucket", "__f", "__local", "__offset"))
-
-
 def as_of_latest(left: DataFrame, right: DataFrame, key: str, left_time: str, right_time: str,
                  right_tiebreak: str, value: str, out: str, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
     """As-of join: add to each ``left`` row the ``value`` of the latest ``right`` row
@@ -117,3 +102,35 @@ def as_of_latest(left: DataFrame, right: DataFrame, key: str, left_time: str, ri
     lefts = carried.where(F.col("__side") == 1).join(prev, keys)
     hit = F.coalesce(F.col("__local"), F.col("__prev"))
     return lefts.select(*[F.col("__row")[c].alias(c) for c in lcols], hit["v"].alias(out))
+
+
+def inactivity_sessions(df: DataFrame, group_cols: Sequence[str], time_col: str, tiebreak: str,
+                        gap_micros: int, bucket: Column, out: str) -> DataFrame:
+    """Add ``out``: the row's session number from 1 within its group, a new session
+    starting at the group's first row and whenever a row comes more than
+    ``gap_micros`` after the previous one (in ``time_col``, then ``tiebreak`` order).
+
+    The rows are shuffled once, by (group, slice).  Within a slice the
+    previous instant is ``lag``; a slice's first row compares with the last
+    instant of the nearest earlier slice, and session numbers are shifted by
+    the starts in earlier slices -- both from one summary row per slice.
+    """
+    b = df.withColumn("__bucket", bucket)
+    keys = [*group_cols, "__bucket"]
+    w = Window.partitionBy(*keys).orderBy(time_col, tiebreak)
+    wb = Window.partitionBy(*group_cols).orderBy("__bucket")
+    last_of_slice = b.groupBy(*keys).agg(F.max(time_col).alias("__slice_last"))
+    carried = last_of_slice.select(*keys, F.lag("__slice_last").over(wb).alias("__carry"))
+    local = (b.withColumn("__lag", F.lag(time_col).over(w))
+             .withColumn("__first", F.row_number().over(w) == 1))
+    prev = F.when(F.col("__first"), F.col("__carry")).otherwise(F.col("__lag"))
+    gap = F.unix_micros(F.col(time_col)) - F.unix_micros(prev)
+    flagged = (local.join(carried, keys)
+               .withColumn("__start", (prev.isNull() | (gap > F.lit(gap_micros))).cast("long")))
+    running = flagged.withColumn(
+        "__local", F.sum("__start").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    starts = flagged.groupBy(*keys).agg(F.sum("__start").alias("__n"))
+    offsets = _prefix(starts, group_cols, "__bucket", "__n", "__offset").drop("__n")
+    return (running.join(offsets, keys)
+            .withColumn(out, (F.col("__local") + F.col("__offset")).cast("long"))
+            .drop("__bucket", "__lag", "__first", "__carry", "__start", "__local", "__offset"))

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from emporium import config
 from emporium.functions.dates import micros_between, seconds_between
 from emporium.functions.money import ratio
-from emporium.operators.ordered import (as_of_latest, previous_value, running_count,
-                                        time_bucket)
+from emporium.operators.ordered import as_of_latest, inactivity_sessions, time_bucket
 from emporium.schemas import MONEY_SUM
 from emporium.session import cut_lineage
 
@@ -127,18 +126,14 @@ def sessions_by_inactivity_gap(raw_events: DataFrame, gap_minutes: int = config.
                                bucket_seconds: int = 3600) -> DataFrame:
     """Re-derive sessions per customer: a gap over ``gap_minutes`` starts a new one.
 
-    The previous event and the running session number are computed in hour
-    slices per customer, stitched by per-slice summaries, so the shared kiosk
-    account is spread over many tasks.
+    Sessions are numbered in hour slices per customer stitched by per-slice
+    summaries (events are shuffled once), so the shared kiosk account is
+    spread over many tasks; the spans come from one aggregation per session.
     """
     e = raw_events.select("customer_id", "occurred_at", "event_id")
-    order = [F.col("occurred_at"), F.col("event_id")]
-    bucket = time_bucket("occurred_at", bucket_seconds)
-    with_prev = previous_value(e, ["customer_id"], order, bucket, "occurred_at", "__prev")
-    gap_us = gap_minutes * 60 * 1_000_000
-    starts = with_prev.withColumn(
-        "__start", F.col("__prev").isNull() | (micros_between("occurred_at", "__prev") > F.lit(gap_us)))
-    indexed = running_count(starts, ["customer_id"], order, bucket, "__start", "session_index")
+    indexed = inactivity_sessions(e, ["customer_id"], "occurred_at", "event_id",
+                                  gap_minutes * 60 * 1_000_000, time_bucket("occurred_at", bucket_seconds),
+                                  "session_index")
     return indexed.groupBy("customer_id", "session_index").agg(
         F.min("occurred_at").alias("session_start"), F.max("occurred_at").alias("session_end"),
         F.count(F.lit(1)).alias("events"))
