@@ -16,6 +16,10 @@ from pyspark.sql import functions as F
 
 # Default slice width for event-time buckets.
 BUCKET_SECONDS = 3600
+# Rows a slice may hold before it is cut into one-second sub-slices.
+SLICE_ROW_LIMIT = 2_000_000
+# Sub-slice width for crowded slices.
+FINE_SECONDS = 1
 
 
 def time_bucket(ts: Column | str, seconds: int = BUCKET_SECONDS) -> Column:
@@ -24,20 +28,51 @@ def time_bucket(ts: Column | str, seconds: int = BUCKET_SECONDS) -> Column:
     return F.floor(F.unix_micros(col) / F.lit(seconds * 1_000_000)).cast("long")
 
 
+def with_adaptive_bucket(df: DataFrame, group_cols: Sequence[str], ts: str, name: str = "__slice",
+                         seconds: int = BUCKET_SECONDS, max_rows: int | None = None,
+                         fine_seconds: int = FINE_SECONDS) -> DataFrame:
+    """Add ``name``: a slice number that never decreases along ``ts`` within a group.
+
+    Slices are ``seconds`` wide; a (group, slice) holding more than
+    ``max_rows`` rows is cut into ``fine_seconds`` sub-slices, so even a group
+    with a third of all rows inside one slice is spread over many tasks.
+    Crowded slices are found with one aggregation (combined map-side); there
+    are at most rows / ``max_rows`` of them, so their list is small and is
+    broadcast after its size is checked.
+    """
+    from emporium.operators.lookup import bounded_broadcast
+
+    max_rows = SLICE_ROW_LIMIT if max_rows is None else max_rows
+    ratio = seconds // fine_seconds
+    coarse = time_bucket(ts, seconds)
+    fine = time_bucket(ts, fine_seconds)
+    marked = df.withColumn("__coarse", coarse)
+    crowded = (marked.groupBy(*group_cols, "__coarse").agg(F.count(F.lit(1)).alias("__n"))
+               .where(F.col("__n") > max_rows).select(*group_cols, "__coarse", F.lit(True).alias("__crowded")))
+    joined = marked.join(bounded_broadcast(crowded), [*group_cols, "__coarse"], "left")
+    offset = fine - F.col("__coarse") * F.lit(ratio)
+    slice_no = F.col("__coarse") * F.lit(ratio) + F.when(F.col("__crowded"), offset).otherwise(F.lit(0))
+    return joined.withColumn(name, slice_no.cast("long")).drop("__coarse", "__crowded")
+
+
 def _prefix(stats: DataFrame, group_cols: Sequence[str], bucket: str, measure: str, out: str) -> DataFrame:
     w = (Window.partitionBy(*group_cols).orderBy(bucket)
          .rowsBetween(Window.unboundedPreceding, -1))
     return stats.withColumn(out, F.coalesce(F.sum(measure).over(w), F.lit(0)).cast("long"))
 
 
+def _as_col(bucket: Column | str) -> Column:
+    return F.col(bucket) if isinstance(bucket, str) else bucket
+
+
 def sequence_number(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[Column],
-                    bucket: Column, out: str) -> DataFrame:
+                    bucket: Column | str, out: str) -> DataFrame:
     """Add ``out``: the row's position from 1 within its group under ``order_cols``.
 
-    ``bucket`` must never decrease along the order.  Equal to
-    ``row_number() over (partition by group order by ...)``.
+    ``bucket`` (an expression or a column name) must never decrease along the
+    order.  Equal to ``row_number() over (partition by group order by ...)``.
     """
-    b = df.withColumn("__bucket", bucket)
+    b = df.withColumn("__bucket", _as_col(bucket))
     keys = [*group_cols, "__bucket"]
     w = Window.partitionBy(*keys).orderBy(*order_cols)
     local = b.withColumn("__local", F.row_number().over(w))
@@ -49,13 +84,13 @@ def sequence_number(df: DataFrame, group_cols: Sequence[str], order_cols: Sequen
 
 
 def previous_value(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[Column],
-                   bucket: Column, value: str, out: str) -> DataFrame:
+                   bucket: Column | str, value: str, out: str) -> DataFrame:
     """Add ``out``: ``value`` of the previous row in the group's order (null for the first).
 
     Within a slice this is ``lag``; the first row of a slice takes the last
     value of the nearest earlier non-empty slice of its group.
     """
-    b = df.withColumn("__bucket", bucket)
+    b = df.withColumn("__bucket", _as_col(bucket))
     keys = [*group_cols, "__bucket"]
     w = Window.partitionBy(*keys).orderBy(*order_cols)
     local = b.withColumn("__lag", F.lag(value).over(w)).withColumn("__pos", F.row_number().over(w))
@@ -77,8 +112,8 @@ def as_of_latest(left: DataFrame, right: DataFrame, key: str, left_time: str, ri
     Both sides are laid on one timeline sliced by (key, time bucket).  Within a
     slice a running "last right row" is carried forward; a left row with no
     right row earlier in its slice takes the last right row of the nearest
-    earlier slice, found from one summary row per slice.  No key's rows are
-    ever gathered into a single task.
+    earlier slice, found from one summary row per slice.  Crowded slices are
+    cut finer, so no key's rows are ever gathered into a single task.
     """
     lcols = left.columns
     r = right.select(F.col(key).alias("__k"), F.col(right_time).alias("__t"),
@@ -89,8 +124,9 @@ def as_of_latest(left: DataFrame, right: DataFrame, key: str, left_time: str, ri
                     F.lit(1).alias("__side"), F.lit(None).cast("string").alias("__tb"),
                     F.lit(None).cast(r.schema["__rv"].dataType).alias("__rv"),
                     F.struct(*[F.col(c) for c in lcols]).alias("__row"))
-    timeline = (r.withColumn("__row", F.lit(None).cast(l.schema["__row"].dataType))
-                .unionByName(l).withColumn("__bucket", time_bucket("__t", bucket_seconds)))
+    timeline = with_adaptive_bucket(
+        r.withColumn("__row", F.lit(None).cast(l.schema["__row"].dataType)).unionByName(l),
+        ["__k"], "__t", name="__bucket", seconds=bucket_seconds)
     keys = ["__k", "__bucket"]
     w = (Window.partitionBy(*keys).orderBy("__t", "__side", "__tb")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
@@ -105,7 +141,7 @@ def as_of_latest(left: DataFrame, right: DataFrame, key: str, left_time: str, ri
 
 
 def inactivity_sessions(df: DataFrame, group_cols: Sequence[str], time_col: str, tiebreak: str,
-                        gap_micros: int, bucket: Column, out: str) -> DataFrame:
+                        gap_micros: int, bucket: Column | str, out: str) -> DataFrame:
     """Add ``out``: the row's session number from 1 within its group, a new session
     starting at the group's first row and whenever a row comes more than
     ``gap_micros`` after the previous one (in ``time_col``, then ``tiebreak`` order).
@@ -115,7 +151,7 @@ def inactivity_sessions(df: DataFrame, group_cols: Sequence[str], time_col: str,
     instant of the nearest earlier slice, and session numbers are shifted by
     the starts in earlier slices -- both from one summary row per slice.
     """
-    b = df.withColumn("__bucket", bucket)
+    b = df.withColumn("__bucket", _as_col(bucket))
     keys = [*group_cols, "__bucket"]
     w = Window.partitionBy(*keys).orderBy(time_col, tiebreak)
     wb = Window.partitionBy(*group_cols).orderBy("__bucket")

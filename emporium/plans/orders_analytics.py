@@ -11,7 +11,7 @@ from emporium import config
 from emporium.functions.dates import iso_week_year, month_start, seconds_between, week_start
 from emporium.functions.money import decimal_ratio, order_value, ratio
 from emporium.operators.lookup import bounded_broadcast, least_per_key
-from emporium.operators.ordered import previous_value, time_bucket
+from emporium.operators.ordered import previous_value, with_adaptive_bucket
 from emporium.operators.rank import global_rank
 from emporium.plans.bronze import clean_products
 from emporium.schemas import MONEY_SUM
@@ -189,11 +189,11 @@ def customer_order_gaps(fct_orders: DataFrame, bucket_seconds: int = 86400) -> D
     The previous order is found in day slices per customer, so a customer
     with a large share of the orders is spread over many tasks.
     """
-    rows = completed(fct_orders).select(
+    rows = with_adaptive_bucket(completed(fct_orders).select(
         "order_id", "customer_id", "order_date", "ordered_at",
-        F.struct("order_id", "order_date").alias("__me"))
+        F.struct("order_id", "order_date").alias("__me")), ["customer_id"], "ordered_at", seconds=bucket_seconds)
     prev = previous_value(rows, ["customer_id"], [F.col("ordered_at"), F.col("order_id")],
-                          time_bucket("ordered_at", bucket_seconds), "__me", "__prev")
+                          "__slice", "__me", "__prev")
     return prev.select(
         "order_id", "customer_id", "order_date",
         F.col("__prev.order_id").alias("previous_order_id"),

@@ -12,7 +12,7 @@ from emporium.functions.dates import iso_weekday
 from emporium.functions.flags import equals_flag, flag
 from emporium.functions.money import net_revenue
 from emporium.operators.lookup import lookup_with_default
-from emporium.operators.ordered import sequence_number, time_bucket
+from emporium.operators.ordered import sequence_number, with_adaptive_bucket
 from emporium.operators.spine import date_spine
 from emporium.operators.upsert import at_or_after, high_water_mark, keyed_upsert
 
@@ -101,11 +101,13 @@ def fct_orders_incremental(raw_orders: DataFrame, stored_fact: DataFrame) -> Dat
 def fct_web_events(bronze_events: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
     """Events numbered by position in their session (time, then event id).
 
-    Sessions are numbered in hour slices stitched by slice counts, so a session
-    spanning months (a shared kiosk) is spread over many tasks.
+    Sessions are numbered in hour slices stitched by slice counts (crowded
+    slices cut into seconds), so a session spanning months (a shared kiosk) or
+    bursting within one hour is spread over many tasks.
     """
+    sliced = with_adaptive_bucket(bronze_events, ["session_id"], "occurred_at", seconds=bucket_seconds)
     numbered = sequence_number(
-        bronze_events, ["session_id"], [F.col("occurred_at"), F.col("event_id")],
-        time_bucket("occurred_at", bucket_seconds), "event_sequence_in_session")
+        sliced, ["session_id"], [F.col("occurred_at"), F.col("event_id")], "__slice",
+        "event_sequence_in_session")
     return numbered.select("event_id", "customer_id", "session_id", "event_name", "event_date",
                            "occurred_at", "utm_source", "loaded_at", "event_sequence_in_session")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from emporium import config
 from emporium.functions.dates import micros_between, seconds_between
 from emporium.functions.money import ratio
-from emporium.operators.ordered import as_of_latest, inactivity_sessions, time_bucket
+from emporium.operators.ordered import as_of_latest, inactivity_sessions, with_adaptive_bucket
 from emporium.schemas import MONEY_SUM
 from emporium.session import cut_lineage
 
@@ -130,10 +130,10 @@ def sessions_by_inactivity_gap(raw_events: DataFrame, gap_minutes: int = config.
     summaries (events are shuffled once), so the shared kiosk account is
     spread over many tasks; the spans come from one aggregation per session.
     """
-    e = raw_events.select("customer_id", "occurred_at", "event_id")
+    e = with_adaptive_bucket(raw_events.select("customer_id", "occurred_at", "event_id"),
+                             ["customer_id"], "occurred_at", seconds=bucket_seconds)
     indexed = inactivity_sessions(e, ["customer_id"], "occurred_at", "event_id",
-                                  gap_minutes * 60 * 1_000_000, time_bucket("occurred_at", bucket_seconds),
-                                  "session_index")
+                                  gap_minutes * 60 * 1_000_000, "__slice", "session_index")
     return indexed.groupBy("customer_id", "session_index").agg(
         F.min("occurred_at").alias("session_start"), F.max("occurred_at").alias("session_end"),
         F.count(F.lit(1)).alias("events"))

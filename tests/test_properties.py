@@ -62,3 +62,29 @@ def test_independent_of_partitioning(spark, sf001, name):
         spark.conf.set("spark.sql.shuffle.partitions", before)
     a, b, na, nb = diff(few, many)
     assert not na and not nb
+
+
+def test_crowded_slices_are_cut_finer_and_stay_exact(spark, sf001):
+    """With a tiny slice limit every slice is crowded; numbering must not change."""
+    from emporium.operators.ordered import sequence_number, with_adaptive_bucket
+    events = queries.Layers(spark, sf001).bronze_events
+    sliced = with_adaptive_bucket(events, ["session_id"], "occurred_at", max_rows=2)
+    assert sliced.select("__slice").distinct().count() > events.select(
+        F.floor(F.unix_micros("occurred_at") / 3_600_000_000)).distinct().count()
+    got = sequence_number(sliced, ["session_id"], [F.col("occurred_at"), F.col("event_id")], "__slice", "n")
+    want = events.withColumn("n", F.row_number().over(
+        Window.partitionBy("session_id").orderBy("occurred_at", "event_id")))
+    a, b, na, nb = diff(got.select("event_id", "n").collect(), want.select("event_id", "n").collect())
+    assert not na and not nb
+
+
+@pytest.mark.parametrize("name", ["sessions_by_inactivity_gap", "last_touch_order_attribution",
+                                  "customer_order_gaps", "fct_web_events"])
+def test_queries_exact_when_every_slice_is_crowded(spark, sf001, name, monkeypatch):
+    from emporium.operators import ordered
+    from emporium.plans import sql
+    from tests.compare import rows_of_sql
+    monkeypatch.setattr(ordered, "SLICE_ROW_LIMIT", 2)
+    got = getattr(queries, name)(spark, sf001).collect()
+    a, b, na, nb = diff(got, rows_of_sql(sf001, sql.statement(name)))
+    assert not na and not nb, (a, b)
