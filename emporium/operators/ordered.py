@@ -140,6 +140,28 @@ def as_of_latest(left: DataFrame, right: DataFrame, key: str, left_time: str, ri
     return lefts.select(*[F.col("__row")[c].alias(c) for c in lcols], hit["v"].alias(out))
 
 
+def next_value(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str],
+               bucket: Column | str, value: str, out: str) -> DataFrame:
+    """Add ``out``: ``value`` of the next row in the group's order (null for the last).
+
+    Within a slice this is ``lead``; the last row of a slice takes the first
+    value of the nearest later non-empty slice of its group.
+    """
+    b = df.withColumn("__bucket", _as_col(bucket))
+    keys = [*group_cols, "__bucket"]
+    w = Window.partitionBy(*keys).orderBy(*order_cols)
+    local = (b.withColumn("__lead", F.lead(value).over(w))
+             .withColumn("__pos", F.row_number().over(w))
+             .withColumn("__size", F.count(F.lit(1)).over(Window.partitionBy(*keys))))
+    stats = b.groupBy(*keys).agg(F.min_by(F.col(value), F.struct(*order_cols)).alias("__first"))
+    wb = Window.partitionBy(*group_cols).orderBy("__bucket")
+    carried = stats.withColumn("__carry", F.lead("__first").over(wb)).drop("__first")
+    return (local.join(carried, keys)
+            .withColumn(out, F.when(F.col("__pos") == F.col("__size"), F.col("__carry"))
+                        .otherwise(F.col("__lead")))
+            .drop("__bucket", "__lead", "__pos", "__size", "__carry"))
+
+
 def inactivity_sessions(df: DataFrame, group_cols: Sequence[str], time_col: str, tiebreak: str,
                         gap_micros: int, bucket: Column | str, out: str) -> DataFrame:
     """Add ``out``: the row's session number from 1 within its group, a new session

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from emporium import config
 from emporium.functions.dates import micros_between, seconds_between
 from emporium.functions.money import ratio
-from emporium.operators.ordered import as_of_latest, inactivity_sessions, with_adaptive_bucket
+from emporium.operators.ordered import as_of_latest, inactivity_sessions, next_value, with_adaptive_bucket
 from emporium.schemas import MONEY_SUM
 from emporium.session import cut_lineage
 
@@ -78,20 +78,19 @@ def event_load_latency_daily(raw_events: DataFrame) -> DataFrame:
         F.max(seconds_between("loaded_at", "occurred_at")).alias("max_lag_seconds"))
 
 
-def session_step_transitions(fct_web_events: DataFrame) -> DataFrame:
+def session_step_transitions(bronze_events: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
     """How often one event is directly followed by another within a session.
 
-    Uses the session positions of the event fact: the next event is the one
-    at position + 1, found by an equi-join on (session, position), which
-    spreads even the largest session evenly.
+    The next event of each event is found in (session, time slice) groups
+    stitched by the first event of the next slice: one shuffle of the
+    events, and no session is ever gathered into a single task.
     """
-    cur = fct_web_events.select("session_id", F.col("event_sequence_in_session").alias("pos"),
-                                F.col("event_name").alias("from_event"))
-    nxt = fct_web_events.select("session_id", (F.col("event_sequence_in_session") - 1).alias("pos"),
-                                F.col("event_name").alias("to_event"))
-    pairs = cur.join(nxt, ["session_id", "pos"])
-    return pairs.groupBy("from_event", "to_event").agg(
-        F.count(F.lit(1)).alias("transitions"), F.countDistinct("session_id").alias("sessions"))
+    e = with_adaptive_bucket(bronze_events.select("session_id", "occurred_at", "event_id", "event_name"),
+                             ["session_id"], "occurred_at", seconds=bucket_seconds)
+    pairs = next_value(e, ["session_id"], ["occurred_at", "event_id"], "__slice", "event_name", "to_event")
+    return (pairs.where(F.col("to_event").isNotNull())
+            .groupBy(F.col("event_name").alias("from_event"), "to_event")
+            .agg(F.count(F.lit(1)).alias("transitions"), F.countDistinct("session_id").alias("sessions")))
 
 
 def ordered_funnel_by_source(fct_web_events: DataFrame) -> DataFrame:

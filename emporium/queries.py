@@ -297,7 +297,7 @@ def event_load_latency_daily(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def session_step_transitions(spark: SparkSession, folder: str) -> DataFrame:
-    return wa.session_step_transitions(Layers(spark, folder).fct_web_events)
+    return wa.session_step_transitions(Layers(spark, folder).bronze_events)
 
 
 def ordered_funnel_by_source(spark: SparkSession, folder: str) -> DataFrame:

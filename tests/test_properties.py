@@ -79,7 +79,7 @@ def test_crowded_slices_are_cut_finer_and_stay_exact(spark, sf001):
 
 
 @pytest.mark.parametrize("name", ["sessions_by_inactivity_gap", "last_touch_order_attribution",
-                                  "customer_order_gaps", "fct_web_events"])
+                                  "customer_order_gaps", "fct_web_events", "session_step_transitions"])
 def test_queries_exact_when_every_slice_is_crowded(spark, sf001, name, monkeypatch):
     from emporium.operators import ordered
     from emporium.plans import sql
