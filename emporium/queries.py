@@ -79,7 +79,10 @@ class Layers:
 
     @property
     def session_metrics(self):
-        return self._get("sm", lambda: gold.session_metrics(self.fct_web_events))
+        # The event fact is the bronze events plus their position; the session
+        # summary does not use the position, so it aggregates bronze events
+        # directly and skips the numbering shuffle.
+        return self._get("sm", lambda: gold.session_metrics(self.bronze_events))
 
     @property
     def customer_revenue_mart(self):
