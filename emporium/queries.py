@@ -130,10 +130,6 @@ def dim_products(spark: SparkSession, folder: str) -> DataFrame:
     return Layers(spark, folder).dim_products
 
 
-def dim_dates(spark: SparkSession, folder: str) -> DataFrame:
-    return Layers(spark, folder).dim_dates
-
-
 def fct_orders(spark: SparkSession, folder: str) -> DataFrame:
     return Layers(spark, folder).fct_orders
 

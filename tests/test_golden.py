@@ -123,3 +123,14 @@ def test_summary_counts(spark, folder):
 
 def test_config_defaults_are_documented_dates():
     assert (config.DAILY_MART_END - config.DAILY_MART_START).days + 1 == 50
+
+
+def test_calendar_matches_python_iso_calendar(spark):
+    rows = silver.dim_dates(spark).collect()
+    assert len(rows) == 275
+    for r in rows:
+        year, week, weekday = r.date_day.isocalendar()
+        assert (r.day_of_week, r.week_of_year) == (weekday, week)
+        assert (r.day_of_month, r.month_number, r.year_number) == (r.date_day.day, r.date_day.month, r.date_day.year)
+        assert r.quarter_number == (r.date_day.month - 1) // 3 + 1
+        assert r.is_weekend == (weekday >= 6)
