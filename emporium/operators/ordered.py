@@ -40,18 +40,23 @@ def with_adaptive_bucket(df: DataFrame, group_cols: Sequence[str], ts: str, name
     are at most rows / ``max_rows`` of them, so their list is small and is
     broadcast after its size is checked.
     """
-    from emporium.operators.lookup import bounded_broadcast
+    from emporium.operators.lookup import BROADCAST_ROW_LIMIT
 
     max_rows = SLICE_ROW_LIMIT if max_rows is None else max_rows
     ratio = seconds // fine_seconds
     coarse = time_bucket(ts, seconds)
-    fine = time_bucket(ts, fine_seconds)
     marked = df.withColumn("__coarse", coarse)
     crowded = (marked.groupBy(*group_cols, "__coarse").agg(F.count(F.lit(1)).alias("__n"))
                .where(F.col("__n") > max_rows).select(*group_cols, "__coarse", F.lit(True).alias("__crowded")))
-    joined = marked.join(bounded_broadcast(crowded), [*group_cols, "__coarse"], "left")
-    offset = fine - F.col("__coarse") * F.lit(ratio)
-    slice_no = F.col("__coarse") * F.lit(ratio) + F.when(F.col("__crowded"), offset).otherwise(F.lit(0))
+    found = crowded.limit(BROADCAST_ROW_LIMIT + 1).count()
+    base = F.col("__coarse") * F.lit(ratio)
+    if found == 0:
+        # The usual case: no slice is crowded, so no join is needed.
+        return marked.withColumn(name, base.cast("long")).drop("__coarse")
+    side = F.broadcast(crowded) if found <= BROADCAST_ROW_LIMIT else crowded
+    joined = marked.join(side, [*group_cols, "__coarse"], "left")
+    offset = time_bucket(ts, fine_seconds) - base
+    slice_no = base + F.when(F.col("__crowded"), offset).otherwise(F.lit(0))
     return joined.withColumn(name, slice_no.cast("long")).drop("__coarse", "__crowded")
 
 
