@@ -283,3 +283,35 @@ def late_order_corrections(raw_orders: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("versions"),
         F.count_if("__missed").alias("missed_versions"),
         F.countDistinct(F.when(F.col("__missed"), F.col("order_id"))).alias("missed_orders"))
+
+
+def customer_lifetime_curve(fct_orders: DataFrame) -> DataFrame:
+    """Lifetime value curves: completed revenue of each monthly cohort by months since first purchase.
+
+    A customer's cohort is the month of their first completed order.  Per
+    (cohort, months since): the month's revenue from cohort members, the
+    cumulative revenue up to that month, and the cumulative revenue per
+    cohort member (rounded half away from zero to cents).  Revenue is first
+    reduced to one row per (customer, month), so a customer with a large
+    share of the orders is folded map-side; the cumulative sum runs over one
+    row per month of a cohort.
+    """
+    monthly = (completed(fct_orders)
+               .groupBy("customer_id", month_start("order_date").alias("month"))
+               .agg(F.sum("gross_revenue").alias("rev")))
+    with_cohort = monthly.withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_id")))
+    months_since = F.months_between(F.col("month"), F.col("cohort_month")).cast("int")
+    curve = (with_cohort.groupBy("cohort_month", months_since.alias("months_since"))
+             .agg(F.sum("rev").cast(MONEY_SUM).alias("revenue"),
+                  F.count(F.lit(1)).alias("__active")))
+    sizes = (curve.where(F.col("months_since") == 0)
+             .select("cohort_month", F.col("__active").alias("cohort_size")))
+    w = (Window.partitionBy("cohort_month").orderBy("months_since")
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    cumulative = F.sum("revenue").over(w).cast(MONEY_SUM)
+    return (curve.join(sizes, "cohort_month")
+            .withColumn("cumulative_revenue", cumulative)
+            .select("cohort_month", "months_since", F.col("cohort_size").cast("long").alias("cohort_size"),
+                    "revenue", "cumulative_revenue",
+                    F.try_divide(F.col("cumulative_revenue"), F.col("cohort_size"))
+                    .cast("decimal(12,2)").alias("cumulative_revenue_per_customer")))

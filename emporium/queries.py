@@ -540,3 +540,8 @@ def marts_through_database(spark: SparkSession, folder: str, db: jdbc.Database,
 def late_order_corrections(spark: SparkSession, folder: str) -> DataFrame:
     """Per load day, order versions below the incremental high-water mark of earlier loads."""
     return oa.late_order_corrections(Layers(spark, folder).t.raw_orders)
+
+
+def customer_lifetime_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """Completed revenue of each monthly cohort by months since its first purchase, with running totals."""
+    return oa.customer_lifetime_curve(Layers(spark, folder).fct_orders)
