@@ -201,3 +201,18 @@ def source_freshness(tables: dict[str, DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def region_funnel_by_day(session_metrics: DataFrame, regions: DataFrame) -> DataFrame:
+    """Funnel step totals per session day and customer region.
+
+    A session's day is the UTC date of its first event and its customer the
+    least customer id among its events; the region is that customer's
+    ('Unknown' when the customer has no row).  Sessions are summarised before
+    they meet the one-row-per-customer regions.
+    """
+    steps = [col for _, col in config.FUNNEL_STEPS]
+    with_region = (session_metrics.join(regions, "customer_id", "left")
+                   .withColumn("region", F.coalesce(F.col("region"), F.lit(config.UNKNOWN_REGION))))
+    return with_region.groupBy(F.to_date("session_started_at").alias("session_date"), "region").agg(
+        F.count(F.lit(1)).alias("sessions"), *[F.sum(c).cast("long").alias(c) for c in steps])

@@ -545,3 +545,10 @@ def late_order_corrections(spark: SparkSession, folder: str) -> DataFrame:
 def customer_lifetime_curve(spark: SparkSession, folder: str) -> DataFrame:
     """Completed revenue of each monthly cohort by months since its first purchase, with running totals."""
     return oa.customer_lifetime_curve(Layers(spark, folder).fct_orders)
+
+
+def region_funnel_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Funnel step totals per session day and customer region."""
+    layers = Layers(spark, folder)
+    regions = oa.customer_regions(layers.bronze_customers, layers.t.country_regions)
+    return wa.region_funnel_by_day(layers.session_metrics, regions)

@@ -18,7 +18,7 @@ PURE = [n for n in (
     "customer_order_gaps new_vs_returning_daily session_step_transitions ordered_funnel_by_source "
     "sessions_by_inactivity_gap last_touch_order_attribution customer_360 customer_history_scd2 "
     "web_to_order_conversion_daily check_not_null check_unique quality_report_bronze_silver "
-    "quality_report_gold incremental_delta late_order_corrections customer_lifetime_curve").split()]
+    "quality_report_gold incremental_delta late_order_corrections customer_lifetime_curve region_funnel_by_day").split()]
 
 
 def plan_text(df) -> str:
