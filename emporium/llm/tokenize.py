@@ -3,20 +3,29 @@
 from __future__ import annotations
 
 import re
+from array import array
 from functools import lru_cache
+from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
 
-# Words remembered per Python worker (about 100 MB); a full memo starts afresh.
-MEMO_WORDS = 400_000
+# Words remembered per Python worker (about 130 MB); a full memo starts afresh.
+MEMO_WORDS = 700_000
 
 # Pieces that byte-level and word-level vocabularies never join: a word with
 # one space before it, or white space.
 PIECES = re.compile(r" ?[^ \t-\r]+|[ \t-\r]+(?![^ \t-\r])|[ \t-\r]+")
-# White space beyond ASCII and special tokens: such texts are encoded whole.
-UNUSUAL = re.compile(r"[\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]|<\|")
+# Texts with white space beyond ASCII, or special tokens, are encoded whole.
+UNUSUAL = re.compile(r"[\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
+TOKEN_ID = attrgetter("id")
 CLOSING = frozenset(".,;:!?")
+LATIN_END = "\u0130"  # letters before it are single characters in either case and in every normal form
+
+# Byte-level vocabularies write each byte as a visible character: itself, or
+# for the others the next one from 256 on.
+_visible = {*range(33, 127), *range(161, 173), *range(174, 256)}
+BYTE_SYMBOLS = {b: chr(256 + i) for i, b in enumerate(b for b in range(256) if b not in _visible)}
 
 
 class WordMemo(dict):
@@ -27,19 +36,31 @@ class WordMemo(dict):
 
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
+        self.model = self.tokenizer.model
         # The word-level vocabulary drops white space and case.
         self.drops_space = not self.tokenizer.encode(" ", add_special_tokens=False).ids
 
     def whole(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+    def word(self, word: str) -> bytes:
+        """One run of Latin letters, perhaps after a space: merges alone decide, so the other steps are left out."""
+        if self.drops_space:
+            word = word.lower()
+        if not word.isascii():
+            word = word.encode().decode("latin-1").translate(BYTE_SYMBOLS)
+        elif word[0] == " ":
+            word = BYTE_SYMBOLS[32] + word[1:]
+        return array("I", map(TOKEN_ID, self.model.tokenize(word))).tobytes()
 
     def __missing__(self, piece: str) -> bytes:
         if len(self) >= MEMO_WORDS:
             self.clear()
-        if len(piece) > 2 and piece[-1] in CLOSING and piece[-2].isalpha() and piece[-2].isascii():
+        letters = piece[1:] if piece[0] == " " else piece
+        if letters.isalpha() and (letters.isascii() or max(letters) < LATIN_END):
+            ids = self.word(piece)
+        elif piece[-1] in CLOSING and letters[:-1].isalpha():
             ids = self[piece[:-1]] + self[piece[-1]]
-        elif self.drops_space and piece.isascii() and piece != piece.lower():
-            ids = self[piece.lower()]
         else:
             ids = self.whole(piece)
         if len(piece) < 100:
@@ -48,7 +69,7 @@ class WordMemo(dict):
 
     def encode(self, text: str) -> bytes:
         """The ids of ``text``, equal to encoding it whole."""
-        if UNUSUAL.search(text):
+        if "<|" in text or UNUSUAL.search(text):
             return self.whole(text)
         pieces = text.split() if self.drops_space else PIECES.findall(text)
         return b"".join(map(self.__getitem__, pieces))
