@@ -8,46 +8,31 @@ from pyspark.sql import functions as F
 from emporium.session import cut_lineage
 
 
-def _bucket_expr(value, bounds):
-    expr = F.lit(len(bounds))
-    for i in reversed(range(len(bounds))):
-        expr = F.when(value.cast("double") <= F.lit(bounds[i]), F.lit(i)).otherwise(expr)
-    return expr
-
-
 def _value_ranks(df: DataFrame, value_col: str, descending: bool, dense: bool,
                  buckets: int | None) -> tuple[DataFrame, int]:
     """(value, rank) for every distinct non-null value, and the rank that follows the last.
 
-    Distinct values with their row counts are cut into ranges at approximate
-    quantiles fixed as literals.  Each range is ranked in its own task and
-    shifted by what precedes it: the count of distinct values (dense rank) or
-    of rows (competition rank) in earlier ranges, a few numbers per range
-    gathered on the driver.  Equal values share a range, so ranks are exact.
+    Distinct values with their row counts are range-partitioned.  Each range is
+    ranked in its own task and shifted by what precedes it: the count of
+    distinct values (dense rank) or of rows (competition rank) in earlier
+    ranges, from a table of one row per range.
     """
-    spark = df.sparkSession
-    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    counted = cut_lineage(df.select(F.col(value_col).alias("__v")).where(F.col("__v").isNotNull())
-                          .groupBy("__v").agg(F.count(F.lit(1)).alias("__rows")))
-    bounds: list[float] = []
-    if n > 1 and counted.take(1):
-        bounds = sorted(set(counted.approxQuantile("__v", [i / n for i in range(1, n)], 0.001)))
-    bucketed = counted.withColumn("__b", _bucket_expr(F.col("__v"), bounds))
-    weight = F.lit(1).cast("long") if dense else F.col("__rows")
-    per_bucket = {r["__b"]: r["w"] for r in bucketed.groupBy("__b").agg(F.sum(weight).alias("w")).collect()}
-    offsets, running = {}, 0
-    for b in sorted(per_bucket, reverse=descending):
-        offsets[b] = running
-        running += per_bucket[b]
-    offset_expr = F.lit(0).cast("long")
-    for b, off in offsets.items():
-        offset_expr = F.when(F.col("__b") == b, F.lit(off).cast("long")).otherwise(offset_expr)
     order = F.col("__v").desc() if descending else F.col("__v").asc()
-    w = Window.partitionBy("__b").orderBy(order)
-    # Within a range: rows ahead of this value = running weight up to the previous value.
-    before = F.coalesce(F.sum(weight).over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    ranked = bucketed.select("__v", (before + offset_expr + 1).cast("long").alias("__rank"))
-    return ranked, running + 1
+    counted = (df.select(F.col(value_col).alias("__v")).where(F.col("__v").isNotNull())
+               .groupBy("__v").agg(F.count(F.lit(1)).alias("__rows")))
+    ranged = counted.repartitionByRange(buckets, order) if buckets else counted.repartitionByRange(order)
+    ranged = cut_lineage(ranged.withColumn("__b", F.spark_partition_id())
+                         .withColumn("__weight", F.lit(1).cast("long") if dense else F.col("__rows")))
+    offsets, total = [], 0
+    for part, weight in sorted(ranged.groupBy("__b").agg(F.sum("__weight")).collect()):  # one row per range
+        offsets.append((part, total))
+        total += weight
+    offsets = ranged.sparkSession.createDataFrame(offsets, "__b int, __offset long")
+    preceding = (Window.unboundedPreceding, -1)
+    before = F.coalesce(F.sum("__weight").over(Window.partitionBy("__b").orderBy(order).rowsBetween(*preceding)), F.lit(0))
+    ranked = (ranged.withColumn("__before", before).join(F.broadcast(offsets), "__b")
+              .select("__v", (F.col("__before") + F.col("__offset") + 1).cast("long").alias("__rank")))
+    return ranked, total + 1
 
 
 def global_rank(df: DataFrame, value_col: str, out: str, descending: bool = True,

@@ -40,33 +40,40 @@ def customer_order_totals(fct_orders: DataFrame) -> DataFrame:
                 F.max("order_date").alias("latest_order_date")))
 
 
-def customer_revenue_mart(dim_customers: DataFrame, fct_orders: DataFrame) -> DataFrame:
-    """Per customer and region: completed orders, revenue, dates, dense revenue rank, segment.
+def customer_revenue(dim_customers: DataFrame, fct_orders: DataFrame) -> DataFrame:
+    """Per customer and region: completed orders, revenue, dates and segment.
 
     Orders are aggregated per customer before the join (one row per customer,
-    so a repeated dimension row cannot double-count).  The rank is taken
-    before a missing sum becomes 0, so customers without completed orders rank
-    below one whose orders total 0.00.
+    so a repeated dimension row cannot double-count).  ``earned`` is the
+    revenue, null without completed orders.
     """
     totals = customer_order_totals(fct_orders)
     dims = dim_customers.select("customer_id", "full_name", "country_code", "region")
     joined = (dims.join(totals, "customer_id", "left")
               .groupBy("customer_id", "full_name", "country_code", "region")
               .agg(F.max("completed_orders").alias("completed_orders"),
-                   F.max("lifetime_revenue").alias("lifetime_revenue"),
+                   F.max("lifetime_revenue").alias("earned"),
                    F.max("first_order_date").alias("first_order_date"),
                    F.max("latest_order_date").alias("latest_order_date")))
-    ranked = dense_rank_desc(joined, "lifetime_revenue", "revenue_rank")
-    revenue = F.coalesce(F.col("lifetime_revenue"), F.lit(0))
-    return ranked.select(
+    revenue = F.coalesce(F.col("earned"), F.lit(0))
+    return joined.select(
         "customer_id", "full_name", "country_code", "region",
         F.coalesce(F.col("completed_orders"), F.lit(0)).cast("long").alias("completed_orders"),
-        to_money(revenue).alias("lifetime_revenue"),
-        "first_order_date", "latest_order_date", "revenue_rank",
+        to_money(revenue).alias("lifetime_revenue"), "first_order_date", "latest_order_date", "earned",
         bands(revenue, config.SEGMENT_BANDS, config.SEGMENT_DEFAULT).alias("customer_segment"),
     )
 
 
+def customer_revenue_mart(dim_customers: DataFrame, fct_orders: DataFrame) -> DataFrame:
+    """``customer_revenue`` with the dense revenue rank.
+
+    Customers without completed orders rank below one whose orders total 0.00.
+    """
+    ranked = dense_rank_desc(customer_revenue(dim_customers, fct_orders), "earned", "revenue_rank")
+    return ranked.select("customer_id", "full_name", "country_code", "region", "completed_orders", "lifetime_revenue",
+                         "first_order_date", "latest_order_date", "revenue_rank", "customer_segment")
+
+
 def daily_order_totals(fct_orders: DataFrame) -> DataFrame:
     """Per order date: completed and refunded counts and completed revenue."""
     return fct_orders.groupBy("order_date").agg(

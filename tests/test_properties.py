@@ -88,3 +88,17 @@ def test_queries_exact_when_every_slice_is_crowded(spark, sf001, name, monkeypat
     got = getattr(queries, name)(spark, sf001).collect()
     a, b, na, nb = diff(got, rows_of_sql(sf001, sql.statement(name)))
     assert not na and not nb, (a, b)
+
+
+def test_rank_in_thousands_of_ranges(spark):
+    values = spark.range(20_000).selectExpr("id", "cast(pmod(id * 7919, 20000) as decimal(12,2)) as v")
+    ranked = global_rank(values, "v", "r", buckets=3000)
+    assert ranked.where("r != 20000 - v").count() == 0 and ranked.count() == 20_000
+
+
+def test_a_long_chain_is_one_component(spark):
+    from emporium.operators.graph import connected_components
+
+    edges = spark.range(999).selectExpr("id as src", "id + 1 as dst")
+    labels = connected_components(spark.range(1001), edges).groupBy("label").count().collect()
+    assert {r.label: r["count"] for r in labels} == {0: 1000, 1000: 1}
