@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emporium.llm import text_rules as rules
+from emporium.llm.staging import written
 from emporium.operators.lookup import bounded_broadcast
 
 FEWEST_WORDS = 50
@@ -82,5 +83,8 @@ def _kept(rate: Column) -> Column:
 
 
 def keep_good(docs: DataFrame) -> DataFrame:
-    """The documents that ``judge`` keeps, with the columns of ``docs``."""
-    return judge(docs).where("kept").select("row.*")
+    """The documents that ``judge`` keeps, with the columns of ``docs``.
+
+    The metrics are written beside the documents first: hosts and verdicts both need them.
+    """
+    return judge(docs, written(with_metrics(docs), "host-metrics")).where("kept").select("row.*")

@@ -7,14 +7,14 @@ checksums) from the operator's full output.
 from __future__ import annotations
 
 import os
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emporium.llm import (binary_packing, curriculum, curve_neighbours, host_rules, language_codes, license_scan,
                           near_copies, personal_data, shared_passages, token_blocks)
-from emporium.session import checkpoint_root, cut_lineage
+from emporium.llm.staging import new_folder
+from emporium.session import cut_lineage
 from emporium.sources.tables import read_parquet_table
 
 
@@ -23,11 +23,6 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-def new_folder(spark: SparkSession, name: str) -> str:
-    """A path not yet in use below the cluster's shared checkpoint folder."""
-    return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex}"
-
-
 def token_id_blocks(spark: SparkSession, folder: str) -> DataFrame:
     """Write the corpus as token blocks and checksum every document as read back."""
     path = new_folder(spark, "token-blocks")
