@@ -84,21 +84,39 @@ def mixing_plan(docs: DataFrame, schedules=SCHEDULES, share: float = SHARE,
     separate documents; an empty table gives no rows.
     """
     slim = cut_lineage(docs.select("doc_id", "source", word_count(docs["text"]).alias("size"), _draw(docs).alias("draw")))
+    placed = _in_slices(slim, *_slices(slim, schedules, share, most_repeats))
+    return (_with_uses(placed, schedules, most_repeats)
+            .withColumn("taken", F.aggregate("uses", F.lit(0).cast("long"), lambda n, u: n + u["words"]))
+            .select("doc_id", "source", "draw", "size", "source_size", "target", "taken", "uses"))
+
+
+def _slices(slim: DataFrame, schedules, share: float, most_repeats: int) -> tuple[DataFrame, DataFrame]:
+    """The sources with their targets and numbers of slices, and the words before each slice of a source."""
     sizes = (slim.groupBy("source")
              .agg(F.sum("size").alias("source_size"), F.count("*").alias("documents")))
-    sources = (source_targets(sizes, schedules, share, most_repeats)
-               .withColumn("slices", F.ceil(F.col("documents") / SLICE_DOCUMENTS)).drop("documents")
-               .withColumnRenamed("source", "known"))
-    placed = (slim.join(bounded_broadcast(sources), F.col("source").eqNullSafe(F.col("known")))
-              .withColumn("slice", F.pmod("draw", F.col("slices"))))
+    sources = bounded_broadcast(source_targets(sizes, schedules, share, most_repeats)
+                                .withColumn("slices", F.ceil(F.col("documents") / SLICE_DOCUMENTS)).drop("documents")
+                                .withColumnRenamed("source", "known"))
     earlier = Window.partitionBy("place").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
-    totals = (placed.groupBy("place", "slice").agg(F.sum("size").alias("n"))
+    totals = (_with_source(slim, sources).groupBy("place", "slice").agg(F.sum("size").alias("n"))
               .select("place", "slice", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("slices_before")))
+    return sources, bounded_broadcast(totals)
+
+
+def _with_source(rows: DataFrame, sources: DataFrame) -> DataFrame:
+    return (rows.join(sources, F.col("source").eqNullSafe(F.col("known")))
+            .withColumn("slice", F.pmod("draw", F.col("slices"))))
+
+
+def _in_slices(rows: DataFrame, sources: DataFrame, totals: DataFrame) -> DataFrame:
+    return _with_source(rows, sources).join(totals, ["place", "slice"])
+
+
+def _with_uses(placed: DataFrame, schedules, most_repeats: int) -> DataFrame:
+    """Add ``uses`` to documents (doc_id, draw, size) that know their slice."""
     inside = (Window.partitionBy("place", "slice").orderBy("draw", "doc_id")
               .rowsBetween(Window.unboundedPreceding, -1))
-    lined = (placed.withColumn("inside", F.coalesce(F.sum("size").over(inside), F.lit(0)))
-             .join(bounded_broadcast(totals), ["place", "slice"])
-             .withColumn("before", F.col("slices_before") + F.col("inside")))
+    lined = placed.withColumn("before", F.col("slices_before") + F.coalesce(F.sum("size").over(inside), F.lit(0)))
 
     def use(k: int) -> Column:
         start = F.col("before") + k * F.col("source_size")
@@ -108,10 +126,7 @@ def mixing_plan(docs: DataFrame, schedules=SCHEDULES, share: float = SHARE,
             at = F.when(F.col("pattern") == i, training_time(schedule, start / F.col("target"))).otherwise(at)
         return F.struct(F.when(words > 0, at).alias("position"), words.alias("words"))
 
-    uses = F.filter(F.array(*[use(k) for k in range(most_repeats)]), lambda u: u["words"] > 0)
-    return (lined.withColumn("uses", uses)
-            .withColumn("taken", F.aggregate("uses", F.lit(0).cast("long"), lambda n, u: n + u["words"]))
-            .select("doc_id", "source", "draw", "size", "source_size", "target", "taken", "uses"))
+    return lined.withColumn("uses", F.filter(F.array(*[use(k) for k in range(most_repeats)]), lambda u: u["words"] > 0))
 
 
 def in_training_order(plan: DataFrame) -> DataFrame:
@@ -120,20 +135,20 @@ def in_training_order(plan: DataFrame) -> DataFrame:
     return plan.repartitionByRange(*order).sortWithinPartitions(*order)
 
 
-def mixed(docs: DataFrame, **settings) -> DataFrame:
+def mixed(docs: DataFrame, schedules=SCHEDULES, share: float = SHARE, most_repeats: int = MOST_REPEATS) -> DataFrame:
     """The mix itself: one row of ``docs`` per use, range-sorted by training position.
 
     Columns are those of ``docs``.  A use that a source's target cuts short
-    keeps the text's first words.  Settings are those of ``mixing_plan``.
+    keeps the text's first words.  Settings are those of ``mixing_plan``.  Slices
+    that begin beyond their source's target are left out before any text is shuffled.
     """
-    uses = (mixing_plan(docs, **settings).groupBy("doc_id", "draw")
-            .agg(F.sort_array(F.collect_list(F.struct("uses", "size"))).alias("of_copies"))  # one entry per repeated row
-            .select(F.col("doc_id").alias("planned_id"), F.col("draw").alias("planned_draw"), "of_copies"))
-    rows = (docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), _draw(docs).alias("draw"))
-            .withColumn("copy", F.row_number().over(Window.partitionBy("row.doc_id", "draw").orderBy("draw"))))
-    placed = (rows.join(uses, F.col("row.doc_id").eqNullSafe(F.col("planned_id")) & (F.col("draw") == F.col("planned_draw")))
-              .withColumn("plan", F.get("of_copies", F.col("copy") - 1))
-              .select("row", "draw", F.col("plan.size").alias("size"), F.explode("plan.uses").alias("use")))
+    slim = cut_lineage(docs.select("doc_id", "source", word_count(docs["text"]).alias("size"), _draw(docs).alias("draw")))
+    rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), "doc_id", "source", _draw(docs).alias("draw"))
+    wanted = (_in_slices(rows, *_slices(slim, schedules, share, most_repeats))
+              .where(F.col("slices_before") < F.round("target"))
+              .withColumn("size", word_count(F.col("row.text"))))
+    placed = (_with_uses(wanted, schedules, most_repeats)
+              .select("row", "draw", "size", F.explode("uses").alias("use")))
     parts = F.split("row.text", r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])", -1)
     cut = F.array_join(F.slice(parts, F.lit(1), F.col("use.words").cast("int")), "")
     text = F.when(F.col("use.words") < F.col("size"), cut).otherwise(F.col("row.text"))
