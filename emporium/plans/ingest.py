@@ -22,9 +22,9 @@ def conform_batch(feeds: Mapping[str, DataFrame]) -> DataFrame:
     """Every (feed row, column) whose value is null, before anything is loaded.
 
     Identical feed rows are reported once with their number of
-    ``occurrences``; ``row_key`` is the row's first column.  One aggregation
-    per feed (with map-side combining), so a row repeated very many times is
-    folded before it is shuffled.
+    ``occurrences``; ``row_key`` is the row's first column.  Only rows with a
+    null are grouped, one aggregation per feed, so a row repeated very many
+    times is folded before it is shuffled.
     """
     parts = []
     for feed, target in schemas.FEED_TARGETS.items():
@@ -32,7 +32,8 @@ def conform_batch(feeds: Mapping[str, DataFrame]) -> DataFrame:
             continue
         df = feeds[feed]
         cols = df.columns
-        grouped = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("__n"))
+        incomplete = df.where(F.greatest(*[F.col(c).isNull() for c in cols], F.lit(False)))
+        grouped = incomplete.groupBy(*cols).agg(F.count(F.lit(1)).alias("__n"))
         nulls = F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in cols])
         exploded = grouped.select(F.col(cols[0]).cast("string").alias("row_key"), "__n",
                                   F.explode(nulls).alias("column_name"))

@@ -19,7 +19,7 @@ class QualityGateError(RuntimeError):
     def __init__(self, gate: str, failures: list[tuple[str, str, str | None, int]]):
         self.gate = gate
         self.failures = failures
-        listed = ", ".join(f"{t}.{c or '-'} {k}={n}" for t, k, c, n in failures[:10])
+        listed = ", ".join(f"{t}.{c or '-'} {k}={n}" for t, k, c, n in failures)
         super().__init__(f"quality gate '{gate}' failed {len(failures)} checks: {listed}")
 
 

@@ -14,6 +14,7 @@ from emporium.plans.ledger import mark_completed, read_ledger, summary_counts, s
 from emporium.session import prepare
 from emporium.sources.seed import seed_country_regions
 
+BRONZE_TABLES = ["bronze_customers", "bronze_products", "bronze_orders", "bronze_events"]
 SILVER_TABLES = ["dim_customers", "dim_products", "dim_dates", "fct_orders", "fct_web_events"]
 
 STAGES = ["ingest", "seed", "silver", "gate_bronze_silver", "gold", "gate_gold", "summary"]
@@ -29,7 +30,10 @@ def _checkpoint(stage: str, stop_after: str | None) -> None:
 
 
 def build_silver(warehouse, spark) -> dict[str, DataFrame]:
-    """Publish bronze views and silver tables; return every table the first gate checks."""
+    """Publish the bronze and silver tables; return every table the first gate checks.
+
+    Bronze is written once, so silver and the gate read it instead of cleaning the raw rows again.
+    """
     raw = {t: warehouse.read_raw(t, s) for t, s in schemas.RAW_SCHEMAS.items()}
     lookup = warehouse.read_table("country_regions")
     b = {
@@ -38,8 +42,7 @@ def build_silver(warehouse, spark) -> dict[str, DataFrame]:
         "bronze_orders": bronze.bronze_orders(raw["raw_orders"]),
         "bronze_events": bronze.bronze_events(raw["raw_events"]),
     }
-    for name, df in b.items():
-        warehouse.view(name, df)
+    b = {name: warehouse.publish(name, df) for name, df in b.items()}
     s = {
         "dim_customers": warehouse.publish("dim_customers", silver.dim_customers(b["bronze_customers"], lookup)),
         "dim_products": warehouse.publish("dim_products", silver.dim_products(b["bronze_products"])),
@@ -95,13 +98,15 @@ def warehouse_refresh(warehouse, feeds: Mapping[str, DataFrame], lookup: DataFra
     spark = prepare(warehouse.spark)
     ingest_batch(warehouse, feeds, run_id, data_interval_start, data_interval_end, run_time)
     for table in schemas.RAW_SCHEMAS:
-        warehouse.register_raw(table)
+        warehouse.register_raw(table, schemas.RAW_SCHEMAS[table])
     warehouse.register_table("raw", "pipeline_runs")
     _checkpoint("ingest", stop_after)
     warehouse.publish("country_regions", seed_country_regions(lookup))
     warehouse.register_table("raw", "country_regions")
     _checkpoint("seed", stop_after)
     tables = build_silver(warehouse, spark)
+    for name in BRONZE_TABLES:
+        warehouse.register_table("bronze", name)
     for name in SILVER_TABLES:
         warehouse.register_table("silver", name)
     _checkpoint("silver", stop_after)

@@ -93,19 +93,19 @@ def session_step_transitions(bronze_events: DataFrame, bucket_seconds: int = 360
             .agg(F.count(F.lit(1)).alias("transitions"), F.countDistinct("session_id").alias("sessions")))
 
 
-def ordered_funnel_by_source(fct_web_events: DataFrame) -> DataFrame:
+def ordered_funnel_by_source(bronze_events: DataFrame) -> DataFrame:
     """Sessions per source reaching each funnel step after all earlier steps, in order.
 
-    Step k is reached at the first position holding step k's name after the
-    position where step k-1 was reached.  The numbered events are written
-    once (a reliable checkpoint); each step is then one aggregation over that
+    Step k is reached at the first event of step k's name after the event where
+    step k-1 was reached, in the order of time and event id.  The events are
+    written once (a reliable checkpoint); each step is then one aggregation over that
     step's events joined to the previous step's per-session positions, so no
     session's events are ever ordered inside a single task.
     """
-    numbered = cut_lineage(fct_web_events.select(
-        "session_id", "event_name", "utm_source", F.col("event_sequence_in_session").alias("pos")))
-    sessions = numbered.groupBy("session_id").agg(F.min("utm_source").alias("utm_source"))
-    events = numbered.where(F.col("event_name").isin(STEP_NAMES)).select("session_id", "event_name", "pos")
+    placed = cut_lineage(bronze_events.select(
+        "session_id", "event_name", "utm_source", F.struct("occurred_at", "event_id").alias("pos")))
+    sessions = placed.groupBy("session_id").agg(F.min("utm_source").alias("utm_source"))
+    events = placed.where(F.col("event_name").isin(STEP_NAMES)).select("session_id", "event_name", "pos")
     prev = cut_lineage(events.where(F.col("event_name") == STEP_NAMES[0])
                        .groupBy("session_id").agg(F.min("pos").alias("__prev")))
     result = sessions.join(prev.withColumnRenamed("__prev", "p1"), "session_id", "left")

@@ -300,7 +300,7 @@ def session_step_transitions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ordered_funnel_by_source(spark: SparkSession, folder: str) -> DataFrame:
-    return wa.ordered_funnel_by_source(Layers(spark, folder).fct_web_events)
+    return wa.ordered_funnel_by_source(Layers(spark, folder).bronze_events)
 
 
 def sessions_by_inactivity_gap(spark: SparkSession, folder: str,

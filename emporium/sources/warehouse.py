@@ -139,16 +139,19 @@ class Warehouse:
         df.write.mode("errorifexists").parquet(path)
         return self.spark.read.parquet(path)
 
-    def view(self, name: str, df: DataFrame) -> DataFrame:
-        """Publish a lazily evaluated model as a temporary view."""
-        df.createOrReplaceTempView(name)
-        return df
-
     # -- catalog ----------------------------------------------------------------
     def database(self, layer: str) -> str:
-        """Create the layer's catalog database if absent (its folder inside the warehouse)."""
+        """Create the layer's catalog database if absent (its folder inside the warehouse).
+
+        A database of that name that belongs to another warehouse is refused, so
+        two warehouses in one catalog need different prefixes.
+        """
         db = f"{self.catalog_prefix}{layer}"
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}` LOCATION '{self.root}/catalog/{db}.db'")
+        place = f"{self.root}/catalog/{db}.db"
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}` LOCATION '{place}'")
+        found = self.spark.catalog.getDatabase(db).locationUri
+        if self._path(found).toUri().getPath() != self._path(place).toUri().getPath():
+            raise ValueError(f"database {db} belongs to another warehouse ({found}); choose another catalog_prefix")
         return db
 
     def register_table(self, layer: str, name: str) -> str:
@@ -163,16 +166,20 @@ class Warehouse:
             self.spark.catalog.createTable(f"{db}.{name}", path=path, source="parquet")
         return f"{db}.{name}"
 
-    def register_raw(self, table: str) -> str:
-        """Register a raw table as a catalog view over its base and committed segments."""
+    def register_raw(self, table: str, schema: T.StructType) -> str:
+        """Register a raw table as a catalog view over its base and committed segments.
+
+        A table without any load yet is an empty view of the types in ``schema``.
+        """
         db = self.database("raw")
         sources = []
         if self.base and self._exists(f"{self.base}/{table}.parquet"):
             sources.append(f"{self.base}/{table}.parquet")
         sources.extend(self.raw_paths(table))
-        if not sources:
-            return f"{db}.{table}"
         body = " UNION ALL ".join(f"SELECT * FROM parquet.`{p}`" for p in sources)
+        if not sources:
+            columns = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema.fields)
+            body = f"SELECT {columns} WHERE false"
         self.spark.sql(f"CREATE OR REPLACE VIEW `{db}`.`{table}` AS {body}")
         return f"{db}.{table}"
 
@@ -187,4 +194,5 @@ def warehouse_in_checkpoint_folder(spark: SparkSession, base: str | None = None,
     from emporium.session import checkpoint_root
     setting = spark.conf.get("emporium.warehouse.dir", None)
     parent = setting.rstrip("/") if setting else checkpoint_root(spark)
-    return Warehouse(spark, f"{parent}/emporium-{label}-{uuid.uuid4().hex[:12]}", base=base)
+    name = f"{label}-{uuid.uuid4().hex[:12]}"
+    return Warehouse(spark, f"{parent}/emporium-{name}", base=base, catalog_prefix=name.replace("-", "_") + "_")

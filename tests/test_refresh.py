@@ -35,7 +35,8 @@ def feeds_with_second_batch(spark):
 def fresh(spark, **overrides):
     root = tempfile.mkdtemp(prefix="refresh-")
     base = golden.write_folder(spark, os.path.join(root, "base"), **overrides)
-    return Warehouse(spark, os.path.join(root, "wh"), base=base), base
+    prefix = os.path.basename(root).replace("-", "_").lower() + "_"
+    return Warehouse(spark, os.path.join(root, "wh"), base=base, catalog_prefix=prefix), base
 
 
 FIRST = "manual__2026-04-09T02:00:00+00:00"
@@ -129,10 +130,29 @@ def test_uncommitted_segment_stays_invisible(spark):
 
 def test_published_tables_are_in_the_catalog(spark):
     wh = loaded(spark)
-    wh.catalog_prefix = ""
-    assert spark.table("gold.customer_revenue_mart").count() == 5
-    assert spark.table("silver.fct_orders").count() == 5
-    assert spark.table("raw.raw_orders").count() == 6
+    p = wh.catalog_prefix
+    assert spark.table(f"{p}gold.customer_revenue_mart").count() == 5
+    assert spark.table(f"{p}silver.fct_orders").count() == 5
+    assert spark.table(f"{p}raw.raw_orders").count() == 6
+    other = loaded(spark)
     run(spark, wh, feeds_with_second_batch(spark))
-    assert spark.table("silver.fct_orders").count() == 6
-    assert spark.table("raw.raw_orders").count() == 9
+    assert spark.table(f"{p}silver.fct_orders").count() == 6
+    assert spark.table(f"{p}raw.raw_orders").count() == 9
+    # Another session reads bronze; another warehouse keeps its own tables.
+    session = spark.newSession()
+    assert session.table(f"{p}bronze.bronze_orders").where("order_id = 'N2'").first()["status"] == "refunded"
+    assert session.table(f"{other.catalog_prefix}silver.fct_orders").count() == 5
+
+
+def test_a_database_of_another_warehouse_is_refused(spark, tmp_path):
+    Warehouse(spark, str(tmp_path / "one"), catalog_prefix="taken_").database("gold")
+    with pytest.raises(ValueError, match="another warehouse"):
+        Warehouse(spark, str(tmp_path / "two"), catalog_prefix="taken_").database("gold")
+
+
+def test_a_raw_table_exists_before_its_first_row(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path / "wh"), catalog_prefix="unloaded_")
+    for name, schema in schemas.RAW_SCHEMAS.items():
+        table = spark.table(wh.register_raw(name, schema))
+        assert table.count() == 0
+        assert [(f.name, f.dataType) for f in table.schema] == [(f.name, f.dataType) for f in schema]
