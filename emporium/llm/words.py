@@ -7,7 +7,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-CHUNK_BYTES = 2_000_000  # texts hashed at a time; a longer text is hashed alone
+CHUNK_BYTES = 500_000  # texts hashed at a time, which takes about 50 times as much memory; a longer text is hashed alone
 
 _BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 _INVERSE = pow(_BASE, -1, 1 << 64)
