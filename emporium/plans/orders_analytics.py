@@ -16,6 +16,8 @@ from emporium.operators.rank import global_rank
 from emporium.plans.bronze import clean_products
 from emporium.schemas import MONEY_SUM
 
+BASKET_BLOCK = 256  # products of a basket that are paired in one go
+
 
 def completed(fct_orders: DataFrame) -> DataFrame:
     return fct_orders.where(F.col("is_completed"))
@@ -165,20 +167,27 @@ def product_copurchase_pairs(fct_orders: DataFrame, min_baskets: int = 3) -> Dat
 
     Only products found in at least ``min_baskets`` baskets can form a
     reported pair, and only baskets with two such products yield pairs, so
-    both are pruned before the self-join on the basket key.  A very large
-    basket (a shared account's day) is split across tasks by adaptive skew
-    handling of that join.
+    both are pruned first.  A basket's products are dealt into blocks of about
+    ``BASKET_BLOCK``, one for most baskets, and each pair of blocks is joined on
+    its own: a shared account's huge day is spread over many tasks.
     """
-    items = completed(fct_orders).select("customer_id", "order_date", "product_id").distinct()
+    basket = ["customer_id", "order_date"]
+    items = completed(fct_orders).select(*basket, "product_id").distinct()
     frequent = (items.groupBy("product_id").agg(F.count(F.lit(1)).alias("b"))
                 .where(F.col("b") >= min_baskets).select("product_id"))
     items = items.join(frequent, "product_id", "left_semi")
-    multi = (items.groupBy("customer_id", "order_date").agg(F.count(F.lit(1)).alias("__size"))
-             .where(F.col("__size") >= 2).drop("__size"))
-    items = items.join(multi, ["customer_id", "order_date"], "left_semi")
-    a = items.select("customer_id", "order_date", F.col("product_id").alias("product_a"))
-    b = items.select("customer_id", "order_date", F.col("product_id").alias("product_b"))
-    pairs = a.join(b, ["customer_id", "order_date"]).where(F.col("product_a") < F.col("product_b"))
+    blocks = (items.groupBy(*basket).agg(F.count(F.lit(1)).alias("size")).where("size >= 2")
+              .select(*basket, F.ceil(F.col("size") / BASKET_BLOCK).alias("blocks")))
+    own = F.pmod(F.xxhash64("product_id"), F.col("blocks"))
+    dealt = (items.join(blocks, basket).withColumn("own", own)
+             .select(*basket, "product_id", "own", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other"))
+             .withColumn("low", F.least("own", "other")).withColumn("high", F.greatest("own", "other")))
+    cell = [*basket, "low", "high"]
+    a = dealt.select(*cell, F.col("product_id").alias("product_a"), F.col("own").alias("own_a"))
+    b = dealt.select(*cell, F.col("product_id").alias("product_b"), F.col("own").alias("own_b"))
+    # Products of one block meet only where the block is paired with itself.
+    pairs = a.join(b, cell).where((F.col("product_a") < F.col("product_b"))
+                                  & ((F.col("low") == F.col("high")) | (F.col("own_a") != F.col("own_b"))))
     return (pairs.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("baskets"))
             .where(F.col("baskets") >= min_baskets))
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emporium import config, schemas
-from emporium.plans import approximate, bronze, customer_history, gold, quality, reports, silver
+from emporium.plans import approximate, audits, bronze, customer_history, gold, quality, reports, silver
 from emporium.plans import orders_analytics as oa
 from emporium.plans import web_analytics as wa
 from emporium.plans import ingest as ingest_plan
@@ -552,3 +552,29 @@ def region_funnel_by_day(spark: SparkSession, folder: str) -> DataFrame:
     layers = Layers(spark, folder)
     regions = oa.customer_regions(layers.bronze_customers, layers.t.country_regions)
     return wa.region_funnel_by_day(layers.session_metrics, regions)
+
+
+# Audits ---------------------------------------------------------------------------
+
+def feed_replay_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per incoming feed, replayed, contradicting, repeated and late rows."""
+    t = Layers(spark, folder).t
+    return audits.feed_replay_report({table: getattr(t, table) for table in schemas.RAW_SCHEMAS},
+                                     feeds_of(spark, folder))
+
+
+def refund_lag_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Quantiles of the days from an order's completion to its refund."""
+    t = Layers(spark, folder).t
+    return audits.refund_lag_by_category(t.raw_orders, oa.latest_product_versions(t.raw_products))
+
+
+def order_price_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Charged prices against the catalogue prices valid at the time, per product."""
+    layers = Layers(spark, folder)
+    return audits.order_price_audit(layers.fct_orders, layers.t.raw_products)
+
+
+def revenue_restatements(spark: SparkSession, folder: str) -> DataFrame:
+    """How later loads changed the revenue reported for each order day."""
+    return audits.revenue_restatements(Layers(spark, folder).t.raw_orders)
