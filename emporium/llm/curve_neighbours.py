@@ -3,8 +3,8 @@
 Vectors are projected to a few dimensions and ordered along a Hilbert curve,
 several times with other projections and shifts.  Near vectors tend to be near
 in some of the orders.  Each order is cut into windows of equal size; a query
-is compared with its own window and the two beside it, and the best of all
-orders are merged.
+is compared with its own window and those beside it, which are more in a larger
+table, and the best of all orders are merged.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ CURVES = 12
 DIMENSIONS = 8
 BITS = 4
 WINDOW = 4096
+SHARE = 0.1  # of every order that a query looks at, at least; a fixed number of windows finds less as a table grows
 SAMPLE = 2000  # vectors, at most about that many, that set the range of the projections
 
 
@@ -107,6 +108,11 @@ def _blocks(keyed: DataFrame) -> DataFrame:
             .select("curve", "point", F.floor(position / WINDOW).alias("block")))
 
 
+def windows_beside(total: int) -> int:
+    """How many windows on either side of its own a query looks at."""
+    return max(1, int(np.ceil((SHARE * total / WINDOW - 1) / 2)))
+
+
 def _nearest(k: int):
     def search(window: pd.DataFrame) -> pd.DataFrame:
         """The ``k + 1`` nearest points of one window to each query that looks into it."""
@@ -163,8 +169,9 @@ def nearest_neighbours(vectors: DataFrame, queries, k: int = 10, curves: int = C
     keyed = (points.select("point", "embedding").mapInPandas(place, "point long, places array<long>")
              .select("point", F.posexplode("places").alias("curve", "place")))
     blocks = cut_lineage(_blocks(keyed).join(points, "point"))
+    beside = windows_beside(total)
     looks = (blocks.join(asked.select("point").distinct(), "point")
-             .withColumn("block", F.explode(F.array(*[F.col("block") + d for d in (-1, 0, 1)]))).withColumn("asks", F.lit(True)))
+             .withColumn("block", F.explode(F.array(*[F.col("block") + d for d in range(-beside, beside + 1)]))).withColumn("asks", F.lit(True)))
     found = (blocks.withColumn("asks", F.lit(False)).unionByName(looks).groupBy("curve", "block")
              .applyInPandas(_nearest(k), "query long, score double, members array<long>"))
     # The same neighbour may come from several curves; its members then count once.
