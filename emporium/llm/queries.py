@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emporium.llm import (binary_packing, curriculum, curve_neighbours, host_rules, language_codes, license_scan,
-                          near_copies, personal_data, shared_passages, token_blocks)
+from emporium.llm import (binary_packing, byte_pairs, curriculum, curve_neighbours, host_rules, language_codes, lexical_search,
+                          license_scan, merkle_manifest, near_copies, personal_data, shared_passages, token_blocks)
 from emporium.llm.staging import new_folder
 from emporium.session import cut_lineage
 from emporium.sources.tables import read_parquet_table
@@ -99,3 +99,35 @@ def passages_in_common(spark: SparkSession, folder: str) -> DataFrame:
 def license_notices(spark: SparkSession, folder: str) -> DataFrame:
     """License notices in every document, with their places."""
     return license_scan.license_notices(read_parquet_table(spark, folder, "documents"))
+
+
+def encoded_and_decoded(spark: SparkSession, folder: str) -> DataFrame:
+    """Checksums of every document's token ids and of the text decoded from them."""
+    path = tokenizer_file("byte_bpe_50k.json")
+    ids = byte_pairs.encode(read_parquet_table(spark, folder, "documents"), path, ["doc_id"])
+    return byte_pairs.decode(ids, path).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def dataset_proofs(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's leaf and proof in the dataset's hash tree, with some leaves changed to show that this is noticed."""
+    docs = read_parquet_table(spark, folder, "documents")
+    changed = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 0
+    leaf = merkle_manifest.digest_of(*[F.col(c) for c in ("doc_id", "source", "lang", "n_chars", "text")])
+    forged = merkle_manifest.digest_of(*[F.col(c) for c in ("doc_id", "source", "lang")], F.col("n_chars") + 1, F.col("text"))
+    leaves = docs.select(F.col("lang").alias("tree"), F.col("doc_id").alias("name"), leaf.alias("digest"),
+                         F.when(changed & F.col("n_chars").isNotNull(), forged).alias("forged"))
+    proved = merkle_manifest.prove(leaves.withColumn("claimed", F.coalesce("forged", "digest")))
+    siblings = F.array_join(F.transform("path", lambda step: F.substr(step, F.lit(2))), "")
+    return proved.select(F.col("name").alias("doc_id"), F.col("digest").alias("leaf"), "subroot", "root",
+                         F.sha2(siblings, 256).alias("proof_sha256"), "folded_root",
+                         (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best by their words."""
+    items = read_parquet_table(spark, folder, "benchmark").select(F.col("item_id").alias("query_id"), "text")
+    found = lexical_search.search(read_parquet_table(spark, folder, "documents"), items, 20)
+    return found.select(F.col("query_id").alias("item_id"), "rank", "doc_id", "score")
