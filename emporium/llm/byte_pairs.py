@@ -144,7 +144,8 @@ def encode(docs: DataFrame, path: str, keep: list[str | Column]) -> DataFrame:
 
 def decode(encoded: DataFrame, path: str) -> DataFrame:
     """Add ``decoded``, the text that the column ``ids`` stands for; null ids give a null text."""
-    at = encoded.columns.index("ids")
+    names = encoded.columns
+    at = names.index("ids")
 
     def read(batches):
         strings = vocabulary(path)
@@ -152,6 +153,6 @@ def decode(encoded: DataFrame, path: str) -> DataFrame:
             for row in range(0, len(batch), 500):
                 part = batch.slice(row, 500)
                 texts = [None if ids is None else strings.decoded(ids) for ids in part.column(at).to_pylist()]
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], names=[*encoded.columns, "decoded"])
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], names=[*names, "decoded"])
 
     return encoded.mapInArrow(read, T.StructType([*encoded.schema.fields, T.StructField("decoded", T.StringType())]))
