@@ -13,6 +13,7 @@ import re
 from array import array
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -22,9 +23,8 @@ from pyspark.sql import types as T
 
 from emporium.llm.batches import by_text_bytes
 
-MEMO_PIECES = 400_000  # pieces remembered within a task, about 80 MB; a full memo starts afresh
+MEMO_PIECES = 300_000  # pieces remembered by a Python worker, about 60 MB; a full memo starts afresh
 LONGEST_REMEMBERED = 40
-PLACES = 1 << 40  # more than a piece has bytes
 
 # White space as Unicode defines it.
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -55,34 +55,37 @@ class Vocabulary:
         for token, number in added.items():
             self.strings[number] = token.encode()
         self.byte_ids = [ids[char] for char, _ in sorted(of_char.items(), key=lambda item: item[1])]
-        # Pair of neighbours, as one integer -> rank of its merge, times PLACES.
-        self.merges = {ids[a] * self.size + ids[b]: rank * PLACES for rank, (a, b) in enumerate(content["model"]["merges"])}
-        self.results = [ids[a + b] for a, b in content["model"]["merges"]]
+        self.shifted = [self.size * i for i in self.byte_ids]
+        # Pair of neighbours, as one integer -> rank of its merge, from 1 on.
+        self.merges = {ids[a] * self.size + ids[b]: rank for rank, (a, b) in enumerate(content["model"]["merges"], 1)}
+        self.results = [-1, *(ids[a + b] for a, b in content["model"]["merges"])]
         self.whole = added
         self.borders = re.compile("(" + "|".join(map(re.escape, sorted(added, key=len, reverse=True))) + ")") if added else None
 
     def merged(self, piece: bytes) -> list[int]:
         """The ids of one piece.  A queue entry is the rank of a merge and the place of its left symbol."""
-        symbols = [self.byte_ids[b] for b in piece]
-        count, rank_of, size, results = len(symbols), self.merges.get, self.size, self.results
-        queue = [rank + i for i in range(count - 1) if (rank := rank_of(symbols[i] * size + symbols[i + 1])) is not None]
+        symbols = [*map(self.byte_ids.__getitem__, piece)]
+        rank_of, size, results, count = self.merges.get, self.size, self.results, len(symbols)
+        pairs = map(rank_of, map(add, map(self.shifted.__getitem__, piece), symbols[1:]))
+        queue = [(rank, i) for i, rank in enumerate(pairs) if rank]
         if not queue:
             return symbols
-        left, right = list(range(-1, count - 1)), list(range(1, count + 1))
         heapify(queue)
+        left, right = [*range(-1, count - 1)], [*range(1, count + 1)]
         while queue:
-            rank, i = divmod(heappop(queue), PLACES)
+            rank, i = heappop(queue)
             j = right[i]
-            if j == count or symbols[i] < 0 or rank_of(symbols[i] * size + symbols[j]) != rank * PLACES:
+            if j == count or symbols[i] < 0 or rank_of(symbols[i] * size + symbols[j]) != rank:
                 continue  # a neighbour has been merged since
-            symbols[i], symbols[j] = merged, _ = results[rank], -1
+            symbols[i] = merged = results[rank]
+            symbols[j] = -1
             right[i] = after = right[j]
             if after < count:
                 left[after] = i
-                if (rank := rank_of(merged * size + symbols[after])) is not None:
-                    heappush(queue, rank + i)
-            if i and (rank := rank_of(symbols[left[i]] * size + merged)) is not None:
-                heappush(queue, rank + left[i])
+                if rank := rank_of(merged * size + symbols[after]):
+                    heappush(queue, (rank, i))
+            if i and (rank := rank_of(symbols[left[i]] * size + merged)):
+                heappush(queue, (rank, left[i]))
         return [s for s in symbols if s >= 0]
 
     def decoded(self, ids: list[int]) -> str:
@@ -119,6 +122,12 @@ def vocabulary(path: str) -> Vocabulary:
     return Vocabulary(path)
 
 
+@lru_cache(maxsize=1)
+def memo_of(path: str) -> Memo:
+    """The worker's memo, kept between tasks."""
+    return Memo(vocabulary(path))
+
+
 def encode(docs: DataFrame, path: str, keep: list[str | Column]) -> DataFrame:
     """The columns ``keep`` of ``docs`` and ``ids``, the token ids of the whole ``text``.
 
@@ -131,7 +140,7 @@ def encode(docs: DataFrame, path: str, keep: list[str | Column]) -> DataFrame:
     kept = docs.select(*keep).schema
 
     def read(batches):
-        memo = Memo(vocabulary(path))
+        memo = memo_of(path)
         for batch in by_text_bytes(batches, len(kept)):
             found = [memo.encoded(text) if text else b"" for text in batch.column(len(kept)).to_pylist()]
             ends = np.cumsum([0, *map(len, found)]) // 4
@@ -152,7 +161,10 @@ def decode(encoded: DataFrame, path: str) -> DataFrame:
         for batch in batches:
             for row in range(0, len(batch), 500):
                 part = batch.slice(row, 500)
-                texts = [None if ids is None else strings.decoded(ids) for ids in part.column(at).to_pylist()]
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], names=[*names, "decoded"])
+                lists = part.column(at)
+                ends, values = lists.offsets.to_numpy(), lists.values.to_numpy()
+                texts = [strings.decoded(values[a:b].tolist()) for a, b in zip(ends, ends[1:])]
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string(), mask=lists.is_null().to_numpy(False))],
+                                                 names=[*names, "decoded"])
 
     return encoded.mapInArrow(read, T.StructType([*encoded.schema.fields, T.StructField("decoded", T.StringType())]))
