@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from emporium.llm.batches import by_text_bytes
 from emporium.llm.sequence_tagger import BEGIN, INSIDE, Tagger, encode
 
 KINDS = ("email", "ip", "card", "phone", "other")  # the tagger adds "other"
@@ -170,12 +171,13 @@ def learned_tagger(docs: DataFrame) -> Tagger | None:
 def find_personal_data(docs: DataFrame, tagger: Tagger | None, keep: list[str | Column]) -> DataFrame:
     """Add ``spans``, a list of (kind, start, end) in code points, to the columns ``keep``.
 
-    A null or empty text has no spans; repeated rows are read as often as they occur.
+    A null or empty text has no spans; repeated rows are read as often as they
+    occur; an empty table gives no rows.
     """
     shape = docs.select(*keep).schema
 
     def read(batches):
-        for batch in batches:
+        for batch in by_text_bytes(batches, len(shape)):
             spans = all_spans(batch.column(batch.num_columns - 1).to_pylist(), tagger)
             listed = [[{"kind": k, "start": b, "end": e} for b, e, k in s] for s in spans]
             kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
@@ -185,11 +187,14 @@ def find_personal_data(docs: DataFrame, tagger: Tagger | None, keep: list[str |
 
 
 def redact(docs: DataFrame, tagger: Tagger | None) -> DataFrame:
-    """Put ``<kind>`` in place of every span; all other columns stay as they are."""
+    """Put ``<kind>`` in place of every span; all other columns and repeated rows stay as they are.
+
+    A null or empty text stays so, and an empty table gives no rows.
+    """
     at = docs.columns.index("text")
 
     def replace(batches):
-        for batch in batches:
+        for batch in by_text_bytes(batches, at):
             texts = batch.column(at).to_pylist()
             for row, spans in enumerate(all_spans(texts, tagger)):
                 last, out = 0, []

@@ -57,9 +57,10 @@ class WordMemo(dict):
         if len(self) >= MEMO_WORDS:
             self.clear()
         letters = piece[1:] if piece[0] == " " else piece
-        if letters.isalpha() and (letters.isascii() or max(letters) < LATIN_END):
+        latin = letters.isascii() or max(letters) < LATIN_END
+        if latin and letters.isalpha():
             ids = self.word(piece)
-        elif piece[-1] in CLOSING and letters[:-1].isalpha():
+        elif latin and piece[-1] in CLOSING and letters[:-1].isalpha():
             ids = self[piece[:-1]] + self[piece[-1]]
         else:
             ids = self.whole(piece)
