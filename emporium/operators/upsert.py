@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emporium.operators.latest import least_row_per_key
+from emporium.operators.lookup import bounded_broadcast
 
 
 def keyed_upsert(target: DataFrame, delta: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -22,9 +23,14 @@ def new_keys_only(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> D
 
     Stored rows always win over batch rows with the same key, so running the
     append again after writing its output yields nothing.
+
+    The stored keys are first reduced to those of the batch, whose keys are sent
+    to every task if a count shows them to be few.  So the stored table is
+    scanned, but not shuffled.
     """
     one_per_key = least_row_per_key(batch, keys)
-    return one_per_key.join(stored.select(*keys), list(keys), "left_anti")
+    known = stored.select(*keys).join(bounded_broadcast(batch.select(*keys)), list(keys), "left_semi")
+    return one_per_key.join(known, list(keys), "left_anti")
 
 
 def micros_of(instant: dt.datetime) -> int:

@@ -11,10 +11,10 @@ from emporium import config, schemas
 from emporium.plans import bronze, gold, quality, silver
 from emporium.plans.ingest import ingest_batch
 from emporium.plans.ledger import mark_completed, read_ledger, summary_counts, summary_frame
-from emporium.session import prepare
+from emporium.plans.setup import set_up
+from emporium.session import cut_lineage, prepare
 from emporium.sources.seed import seed_country_regions
 
-BRONZE_TABLES = ["bronze_customers", "bronze_products", "bronze_orders", "bronze_events"]
 SILVER_TABLES = ["dim_customers", "dim_products", "dim_dates", "fct_orders", "fct_web_events"]
 
 STAGES = ["ingest", "seed", "silver", "gate_bronze_silver", "gold", "gate_gold", "summary"]
@@ -30,9 +30,10 @@ def _checkpoint(stage: str, stop_after: str | None) -> None:
 
 
 def build_silver(warehouse, spark) -> dict[str, DataFrame]:
-    """Publish the bronze and silver tables; return every table the first gate checks.
+    """Publish the silver tables; return every table the first gate checks.
 
-    Bronze is written once, so silver and the gate read it instead of cleaning the raw rows again.
+    Readers see bronze as views.  This run cleans the raw rows once and keeps
+    the result in the checkpoint folder, for silver and for the gate.
     """
     raw = {t: warehouse.read_raw(t, s) for t, s in schemas.RAW_SCHEMAS.items()}
     lookup = warehouse.read_table("country_regions")
@@ -42,7 +43,7 @@ def build_silver(warehouse, spark) -> dict[str, DataFrame]:
         "bronze_orders": bronze.bronze_orders(raw["raw_orders"]),
         "bronze_events": bronze.bronze_events(raw["raw_events"]),
     }
-    b = {name: warehouse.publish(name, df) for name, df in b.items()}
+    b = {name: cut_lineage(df) for name, df in b.items()}
     s = {
         "dim_customers": warehouse.publish("dim_customers", silver.dim_customers(b["bronze_customers"], lookup)),
         "dim_products": warehouse.publish("dim_products", silver.dim_products(b["bronze_products"])),
@@ -96,17 +97,14 @@ def warehouse_refresh(warehouse, feeds: Mapping[str, DataFrame], lookup: DataFra
     incremental fact is idempotent under its own high-water mark.
     """
     spark = prepare(warehouse.spark)
+    set_up(warehouse)
     ingest_batch(warehouse, feeds, run_id, data_interval_start, data_interval_end, run_time)
-    for table in schemas.RAW_SCHEMAS:
-        warehouse.register_raw(table, schemas.RAW_SCHEMAS[table])
     warehouse.register_table("raw", "pipeline_runs")
     _checkpoint("ingest", stop_after)
     warehouse.publish("country_regions", seed_country_regions(lookup))
     warehouse.register_table("raw", "country_regions")
     _checkpoint("seed", stop_after)
     tables = build_silver(warehouse, spark)
-    for name in BRONZE_TABLES:
-        warehouse.register_table("bronze", name)
     for name in SILVER_TABLES:
         warehouse.register_table("silver", name)
     _checkpoint("silver", stop_after)

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,8 @@ from emporium.plans import web_analytics as wa
 from emporium.plans import ingest as ingest_plan
 from emporium.plans import ledger as ledger_plan
 from emporium.plans import refresh as refresh_plan
+from emporium.plans.profile import column_profile
+from emporium.plans.setup import set_up
 from emporium.session import prepare
 from emporium.sources import jdbc
 from emporium.sources.seed import seed_country_regions as _seed
@@ -130,8 +133,14 @@ def dim_products(spark: SparkSession, folder: str) -> DataFrame:
     return Layers(spark, folder).dim_products
 
 
-def fct_orders(spark: SparkSession, folder: str) -> DataFrame:
-    return Layers(spark, folder).fct_orders
+def _published(spark: SparkSession, folder: str, name: str, model: DataFrame, warehouse: Warehouse | None) -> DataFrame:
+    """Replace table ``name`` by ``model`` and return the table as published."""
+    return (warehouse or warehouse_in_checkpoint_folder(spark, folder, name)).publish(name, model)
+
+
+def fct_orders(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Build and publish the order fact in full."""
+    return _published(spark, folder, "fct_orders", Layers(spark, folder).fct_orders, warehouse)
 
 
 def incremental_delta(spark: SparkSession, folder: str,
@@ -141,13 +150,20 @@ def incremental_delta(spark: SparkSession, folder: str,
 
 
 def fct_orders_incremental(spark: SparkSession, folder: str,
-                           cut: dt.datetime = config.INCREMENTAL_CUT) -> DataFrame:
+                           cut: dt.datetime = config.INCREMENTAL_CUT, warehouse: Warehouse | None = None) -> DataFrame:
+    """Bring the stored order fact up to date; without one, start from the rows loaded before ``cut``.
+
+    The new fact is written beside the stored one and takes its place when complete.
+    """
     layers = Layers(spark, folder)
-    return silver.fct_orders_incremental(layers.t.raw_orders, layers.stored_fact_before(cut))
+    wh = warehouse or warehouse_in_checkpoint_folder(spark, folder, "fct_orders")
+    stored = wh.read_table("fct_orders") if wh.has_table("fct_orders") else wh.publish("fct_orders", layers.stored_fact_before(cut))
+    return wh.publish("fct_orders", silver.fct_orders_incremental(layers.t.raw_orders, stored))
 
 
-def fct_web_events(spark: SparkSession, folder: str) -> DataFrame:
-    return Layers(spark, folder).fct_web_events
+def fct_web_events(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Build and publish the event fact."""
+    return _published(spark, folder, "fct_web_events", Layers(spark, folder).fct_web_events, warehouse)
 
 
 # Gold -----------------------------------------------------------------------
@@ -156,25 +172,30 @@ def session_metrics(spark: SparkSession, folder: str) -> DataFrame:
     return Layers(spark, folder).session_metrics
 
 
-def customer_revenue_mart(spark: SparkSession, folder: str) -> DataFrame:
-    return Layers(spark, folder).customer_revenue_mart
+def customer_revenue_mart(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Build and publish the customer value mart."""
+    return _published(spark, folder, "customer_revenue_mart", Layers(spark, folder).customer_revenue_mart, warehouse)
 
 
 def daily_revenue_mart(spark: SparkSession, folder: str,
                        start: dt.date = config.DAILY_MART_START,
-                       end: dt.date = config.DAILY_MART_END) -> DataFrame:
+                       end: dt.date = config.DAILY_MART_END, warehouse: Warehouse | None = None) -> DataFrame:
+    """Build and publish the daily revenue mart."""
     layers = Layers(spark, folder)
-    return gold.daily_revenue_mart(layers.fct_orders, layers.dim_dates, start, end)
+    mart = gold.daily_revenue_mart(layers.fct_orders, layers.dim_dates, start, end)
+    return _published(spark, folder, "daily_revenue_mart", mart, warehouse)
 
 
-def marketing_funnel_mart(spark: SparkSession, folder: str) -> DataFrame:
-    return Layers(spark, folder).marketing_funnel_mart
+def marketing_funnel_mart(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Build and publish the marketing funnel mart."""
+    return _published(spark, folder, "marketing_funnel_mart", Layers(spark, folder).marketing_funnel_mart, warehouse)
 
 
 # Reports --------------------------------------------------------------------
 
 def report_segment_revenue(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.segment_revenue(Layers(spark, folder).customer_revenue_mart)
+    layers = Layers(spark, folder)
+    return reports.segment_revenue(gold.customer_revenue(layers.dim_customers, layers.fct_orders))
 
 
 def report_recent_revenue(spark: SparkSession, folder: str) -> DataFrame:
@@ -188,10 +209,7 @@ def report_source_funnel(spark: SparkSession, folder: str) -> DataFrame:
 def segment_revenue_from_raw(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue per customer segment straight from the raw tables, writing nothing."""
     layers = Layers(spark, folder)
-    mart = gold.customer_revenue_mart(
-        silver.dim_customers(bronze.bronze_customers(layers.t.raw_customers), layers.t.country_regions),
-        silver.fct_orders(bronze.bronze_orders(layers.t.raw_orders)))
-    return reports.segment_revenue(mart)
+    return reports.segment_revenue(gold.customer_revenue(layers.dim_customers, layers.fct_orders))
 
 
 # Order analytics ------------------------------------------------------------
@@ -426,6 +444,29 @@ def quality_report_gold(spark: SparkSession, folder: str) -> DataFrame:
 
 
 
+def warehouse_setup(spark: SparkSession, folder: str) -> DataFrame:
+    """Set up a new warehouse, then load the folder's raw tables into it.
+
+    Returns each raw table and bronze view with the rows that a query found on
+    it before the load and, from another session, after it.
+    """
+    prepare(spark)
+    wh, t = warehouse_in_checkpoint_folder(spark, None, "setup"), TableFolder(spark, folder)
+    names = set_up(wh)
+    before = _row_counts(spark, names)
+    attempt = wh.new_attempt("first-load")
+    for table in schemas.RAW_SCHEMAS:
+        wh.write_segment(table, attempt, t.table(table))
+    wh.commit(attempt, {"tables": list(schemas.RAW_SCHEMAS)})
+    after = _row_counts(prepare(spark.newSession()), names)
+    return spark.createDataFrame([(*name, before[name], after[name]) for name in names],
+                                 "layer string, table_name string, rows_before bigint, rows_after bigint")
+
+
+def _row_counts(session: SparkSession, names: Mapping[tuple[str, str], str]) -> dict[tuple[str, str], int]:
+    return {name: session.table(place).count() for name, place in names.items()}
+
+
 def feeds_of(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """The four incoming batches of a folder, typed."""
     t = TableFolder(spark, folder)
@@ -455,7 +496,7 @@ def append_orders(spark: SparkSession, folder: str, feed: DataFrame,
     attempt = wh.new_attempt("append_orders")
     wh.write_segment("raw_orders", attempt, ingest_plan.append_new(stored, feed, "raw_orders", run_time))
     wh.commit(attempt, {"table": "raw_orders"})
-    return spark.read.parquet(f"{wh.root}/raw/raw_orders/seg-{attempt}")
+    return spark.read.parquet(wh.segment_path("raw_orders", attempt))
 
 
 def ingest_feeds(spark: SparkSession, folder: str, feeds: dict[str, DataFrame],
@@ -513,6 +554,13 @@ def warehouse_refresh_job(spark: SparkSession, folder: str, feeds: dict[str, Dat
                                           stop_after=stop_after)
 
 
+def raw_data_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Profile every column of the raw tables and the incoming feeds."""
+    t = Layers(spark, folder).t
+    return reduce(DataFrame.unionByName, [column_profile(t.table(name), name)
+                                          for name in [*schemas.RAW_SCHEMAS, *schemas.FEED_TARGETS]])
+
+
 # Relational databases -----------------------------------------------------------
 
 

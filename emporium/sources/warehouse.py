@@ -2,10 +2,12 @@
 
 Layout under the warehouse root:
 
-* ``raw/<table>/seg-<attempt>/`` -- rows appended by one load attempt.  A
-  segment becomes part of its table only once ``raw/_commits/<attempt>``
+* ``raw/<table>/load=<attempt>/`` -- rows appended by one load attempt.  A
+  segment becomes part of its table only once ``raw/commits/<attempt>``
   exists; the marker is written last, after all segments of the attempt, so
-  the tables of one load appear together or not at all.
+  the tables of one load appear together or not at all.  Catalog views compare
+  the two folders at each query, so they show later loads without being
+  published again.  ``load=none`` holds an empty file that fixes a table's types.
 * ``tables/<name>/v-<n>/`` -- numbered snapshots of a published table.  The
   current snapshot is the highest number whose write finished (Spark's
   ``_SUCCESS`` marker).  Replacing a table writes the next number; a stop
@@ -27,6 +29,7 @@ from pyspark.sql import types as T
 
 from emporium.sources.tables import conform_types
 
+UNLOADED = "none"
 _SNAPSHOT = re.compile(r"^v-(\d{9})$")
 
 
@@ -49,7 +52,8 @@ class Warehouse:
     def _exists(self, p: str) -> bool:
         return bool(self._fs(p).exists(self._path(p)))
 
-    def _children(self, p: str) -> list[str]:
+    def children(self, p: str) -> list[str]:
+        """Names in a folder; none if it is missing."""
         if not self._exists(p):
             return []
         return [s.getPath().getName() for s in self._fs(p).listStatus(self._path(p))]
@@ -66,12 +70,12 @@ class Warehouse:
 
     # -- raw, append-only tables ----------------------------------------------
     def _committed_attempts(self) -> set[str]:
-        return {n for n in self._children(f"{self.root}/raw/_commits") if not n.startswith(".")}
+        return {n for n in self.children(f"{self.root}/raw/commits") if not n.startswith(".")} - {UNLOADED}
 
     def raw_paths(self, table: str) -> list[str]:
         attempts = self._committed_attempts()
-        segs = [n for n in self._children(f"{self.root}/raw/{table}")
-                if n.startswith("seg-") and n[4:] in attempts]
+        segs = [n for n in self.children(f"{self.root}/raw/{table}")
+                if n.startswith("load=") and n[5:] in attempts]
         return [f"{self.root}/raw/{table}/{n}" for n in sorted(segs)]
 
     def read_raw(self, table: str, schema: T.StructType) -> DataFrame:
@@ -93,21 +97,24 @@ class Warehouse:
         safe = re.sub(r"[^A-Za-z0-9_.-]", "_", label)[:80]
         return f"{safe}-{uuid.uuid4().hex[:12]}"
 
+    def segment_path(self, table: str, attempt: str) -> str:
+        return f"{self.root}/raw/{table}/load={attempt}"
+
     def write_segment(self, table: str, attempt: str, rows: DataFrame) -> int:
         """Write an attempt's rows for ``table`` (not yet visible); return the rows written."""
-        path = f"{self.root}/raw/{table}/seg-{attempt}"
+        path = self.segment_path(table, attempt)
         rows.write.mode("errorifexists").parquet(path)
         return self.spark.read.parquet(path).count()
 
     def commit(self, attempt: str, summary: dict) -> None:
         """Make every segment of ``attempt`` visible at once."""
-        self._write_marker(f"{self.root}/raw/_commits/{attempt}", summary)
+        self._write_marker(f"{self.root}/raw/commits/{attempt}", {"load": attempt, **summary})
 
     # -- published tables -------------------------------------------------------
     def _snapshots(self, name: str) -> list[int]:
         base = f"{self.root}/tables/{name}"
         done = []
-        for n in self._children(base):
+        for n in self.children(base):
             m = _SNAPSHOT.match(n)
             if m and self._exists(f"{base}/{n}/_SUCCESS"):
                 done.append(int(m.group(1)))
@@ -132,7 +139,7 @@ class Warehouse:
         back cuts the lineage, so later steps never recompute the inputs.
         """
         snaps = self._snapshots(name)
-        existing = [int(m.group(1)) for n in self._children(f"{self.root}/tables/{name}")
+        existing = [int(m.group(1)) for n in self.children(f"{self.root}/tables/{name}")
                     if (m := _SNAPSHOT.match(n))]
         nxt = max(existing + snaps + [0]) + 1
         path = f"{self.root}/tables/{name}/v-{nxt:09d}"
@@ -167,22 +174,32 @@ class Warehouse:
         return f"{db}.{name}"
 
     def register_raw(self, table: str, schema: T.StructType) -> str:
-        """Register a raw table as a catalog view over its base and committed segments.
+        """Create a lasting catalog view of a raw table, if absent, whose types are those of ``schema``.
 
-        A table without any load yet is an empty view of the types in ``schema``.
+        The view reads the base table and the segments of all loads committed by
+        the time of a query, in any session.  Before the first load it is empty.
         """
-        db = self.database("raw")
-        sources = []
+        db, place = self.database("raw"), f"{self.root}/raw"
+        if self.spark.catalog.tableExists(f"{db}.{table}"):
+            return f"{db}.{table}"
+        if not self._exists(f"{place}/{table}/load={UNLOADED}/_SUCCESS"):
+            self.spark.createDataFrame([], schema).write.mode("overwrite").parquet(f"{place}/{table}/load={UNLOADED}")
+        if not self._exists(f"{place}/commits/{UNLOADED}"):
+            self._write_marker(f"{place}/commits/{UNLOADED}", {"load": UNLOADED})
+        columns = ", ".join(f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema.fields)
+        body = (f"SELECT {columns} FROM parquet.`{place}/{table}` "
+                f"WHERE CAST(load AS string) IN (SELECT load FROM json.`{place}/commits`)")
         if self.base and self._exists(f"{self.base}/{table}.parquet"):
-            sources.append(f"{self.base}/{table}.parquet")
-        sources.extend(self.raw_paths(table))
-        body = " UNION ALL ".join(f"SELECT * FROM parquet.`{p}`" for p in sources)
-        if not sources:
-            columns = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema.fields)
-            body = f"SELECT {columns} WHERE false"
-        self.spark.sql(f"CREATE OR REPLACE VIEW `{db}`.`{table}` AS {body}")
+            body = f"SELECT {columns} FROM parquet.`{self.base}/{table}.parquet` UNION ALL {body}"
+        self.spark.sql(f"CREATE VIEW IF NOT EXISTS `{db}`.`{table}` AS {body}")
         return f"{db}.{table}"
 
+    def register_view(self, layer: str, name: str, query: str) -> str:
+        """Create a lasting catalog view from an SQL query, replacing one of that name."""
+        db = self.database(layer)
+        self.spark.sql(f"CREATE OR REPLACE VIEW `{db}`.`{name}` AS {query}")
+        return f"{db}.{name}"
+
 
 def warehouse_in_checkpoint_folder(spark: SparkSession, base: str | None = None,
                                    label: str = "warehouse") -> Warehouse:

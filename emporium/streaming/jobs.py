@@ -203,4 +203,4 @@ def stream_events_append(spark: SparkSession, folder: str, warehouse: Warehouse
     attempt = wh.new_attempt("stream_events_append")
     wh.write_segment("raw_events", attempt, new_rows)
     wh.commit(attempt, {"table": "raw_events"})
-    return spark.read.parquet(f"{wh.root}/raw/raw_events/seg-{attempt}")
+    return spark.read.parquet(wh.segment_path("raw_events", attempt))
