@@ -21,6 +21,14 @@ PURE = [n for n in (
     "quality_report_gold incremental_delta late_order_corrections customer_lifetime_curve region_funnel_by_day").split()]
 
 
+# These queries return the table they published, so the plan to look at is that of the model.
+PUBLISHED = {"fct_orders", "fct_web_events", "customer_revenue_mart", "daily_revenue_mart", "marketing_funnel_mart"}
+
+
+def planned(spark, folder, name):
+    return getattr(queries.Layers(spark, folder), name) if name in PUBLISHED else getattr(queries, name)(spark, folder)
+
+
 def plan_text(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
@@ -37,7 +45,7 @@ def single_partition_windows(plan: str) -> int:
 
 @pytest.mark.parametrize("name", PURE)
 def test_plan_shape(spark, sf001, name):
-    plan = plan_text(getattr(queries, name)(spark, sf001))
+    plan = plan_text(planned(spark, sf001, name))
     for python_node in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas"):
         assert python_node not in plan, f"{name} runs Python: {python_node}"
     if name not in BOUNDED_SERIES:
@@ -61,5 +69,5 @@ def test_scan_reads_only_needed_columns(spark, sf001):
 
 
 def test_detector_sees_the_bounded_daily_window(spark, sf001):
-    plan = plan_text(queries.daily_revenue_mart(spark, sf001))
+    plan = plan_text(planned(spark, sf001, "daily_revenue_mart"))
     assert single_partition_windows(plan) == 1
