@@ -8,7 +8,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from emporium import config, schemas
-from emporium.plans import bronze, gold, quality, silver
+from emporium.plans import bronze, gold, monthly, quality, silver
 from emporium.plans.ingest import ingest_batch
 from emporium.plans.ledger import mark_completed, read_ledger, summary_counts, summary_frame
 from emporium.plans.setup import set_up
@@ -49,13 +49,9 @@ def build_silver(warehouse, spark) -> dict[str, DataFrame]:
         "dim_products": warehouse.publish("dim_products", silver.dim_products(b["bronze_products"])),
         "dim_dates": warehouse.publish("dim_dates", silver.dim_dates(spark)),
     }
-    if warehouse.has_table("fct_orders"):
-        stored = warehouse.read_table("fct_orders")
-        fact = silver.fct_orders_incremental(raw["raw_orders"], stored)
-    else:
-        fact = silver.fct_orders(b["bronze_orders"])
-    s["fct_orders"] = warehouse.publish("fct_orders", fact)
-    s["fct_web_events"] = warehouse.publish("fct_web_events", silver.fct_web_events(b["bronze_events"]))
+    s["fct_orders"] = (monthly.refresh_orders(warehouse, raw["raw_orders"]) if warehouse.has_table("fct_orders")
+                       else monthly.store_by_month(warehouse, "fct_orders", silver.fct_orders(b["bronze_orders"])))
+    s["fct_web_events"] = monthly.refresh_events(warehouse)
     return {"raw_customers": raw["raw_customers"], **b, **s}
 
 
@@ -93,8 +89,9 @@ def warehouse_refresh(warehouse, feeds: Mapping[str, DataFrame], lookup: DataFra
     ones keep their previous snapshots and the ledger row stays
     ``raw_loaded``.  Running again with the same ``run_id`` after a stop at
     any point ends with the same tables and ledger as one uninterrupted run:
-    ingest skips stored keys, silver and gold are rebuilt from raw, and the
-    incremental fact is idempotent under its own high-water mark.
+    ingest skips stored keys, dimensions and gold are rebuilt, the order fact is
+    idempotent under its own high-water mark, and the event fact knows which
+    loads it holds.  Of both facts only the months that a run changes are written.
     """
     spark = prepare(warehouse.spark)
     set_up(warehouse)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emporium import config, schemas
-from emporium.plans import approximate, audits, bronze, customer_history, gold, quality, reports, silver
+from emporium.plans import approximate, audits, bronze, customer_history, gold, monthly, quality, reports, silver
 from emporium.plans import orders_analytics as oa
 from emporium.plans import web_analytics as wa
 from emporium.plans import ingest as ingest_plan
@@ -153,12 +153,21 @@ def fct_orders_incremental(spark: SparkSession, folder: str,
                            cut: dt.datetime = config.INCREMENTAL_CUT, warehouse: Warehouse | None = None) -> DataFrame:
     """Bring the stored order fact up to date; without one, start from the rows loaded before ``cut``.
 
-    The new fact is written beside the stored one and takes its place when complete.
+    The fact is stored by month.  The months that change are written beside the
+    stored ones and take their place together when complete.
     """
     layers = Layers(spark, folder)
     wh = warehouse or warehouse_in_checkpoint_folder(spark, folder, "fct_orders")
-    stored = wh.read_table("fct_orders") if wh.has_table("fct_orders") else wh.publish("fct_orders", layers.stored_fact_before(cut))
-    return wh.publish("fct_orders", silver.fct_orders_incremental(layers.t.raw_orders, stored))
+    if not wh.has_table("fct_orders"):
+        monthly.store_by_month(wh, "fct_orders", layers.stored_fact_before(cut))
+    return monthly.refresh_orders(wh, layers.t.raw_orders)
+
+
+def facts_monthly_backfill(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Replay the load history into the order and event facts; what each load changed in each month."""
+    tables = Layers(spark, folder).t
+    wh = warehouse or warehouse_in_checkpoint_folder(spark, folder, "backfill")
+    return monthly.backfill(wh, tables.raw_orders, tables.raw_events)
 
 
 def fct_web_events(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:

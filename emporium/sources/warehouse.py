@@ -12,6 +12,9 @@ Layout under the warehouse root:
   current snapshot is the highest number whose write finished (Spark's
   ``_SUCCESS`` marker).  Replacing a table writes the next number; a stop
   while writing leaves the previous snapshot current.
+* ``tables/<name>/m-<n>/month=<first day>/`` -- the months that change ``n`` of a
+  table stored by month wrote.  ``tables/<name>/months/<n>``, written last, names
+  the folder of every month, so unchanged months stay where they are.
 
 Raw tables may sit on top of a read-only base folder holding one Parquet table
 per name; appends never touch it.  Nothing is ever deleted: old snapshots and
@@ -23,14 +26,17 @@ from __future__ import annotations
 import json
 import re
 import uuid
+from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from emporium.sources.tables import conform_types
 
 UNLOADED = "none"
+BASE = "base"
 _SNAPSHOT = re.compile(r"^v-(\d{9})$")
+_NUMBERED = re.compile(r"^(?:[vm]-)?(\d{9})$")
 
 
 class Warehouse:
@@ -78,12 +84,18 @@ class Warehouse:
                 if n.startswith("load=") and n[5:] in attempts]
         return [f"{self.root}/raw/{table}/{n}" for n in sorted(segs)]
 
-    def read_raw(self, table: str, schema: T.StructType) -> DataFrame:
-        """Base rows (if any) plus every committed segment, typed by ``schema``."""
+    def raw_loads(self, table: str) -> list[str]:
+        """Names of what a raw table consists of: the base table (if any) and the committed segments."""
+        base = [BASE] if self.base and self._exists(f"{self.base}/{table}.parquet") else []
+        return base + [p.rsplit("/", 1)[1] for p in self.raw_paths(table)]
+
+    def read_raw(self, table: str, schema: T.StructType, loads: Collection[str] | None = None) -> DataFrame:
+        """Base rows (if any) plus every committed segment, or only the named ``loads``, typed by ``schema``."""
+        loads = self.raw_loads(table) if loads is None else loads
         parts = []
-        if self.base and self._exists(f"{self.base}/{table}.parquet"):
+        if BASE in loads:
             parts.append(conform_types(self.spark.read.parquet(f"{self.base}/{table}.parquet"), schema))
-        paths = self.raw_paths(table)
+        paths = [f"{self.root}/raw/{table}/{load}" for load in loads if load != BASE]
         if paths:
             parts.append(conform_types(self.spark.read.schema(schema).parquet(*paths), schema))
         if not parts:
@@ -121,7 +133,12 @@ class Warehouse:
         return sorted(done)
 
     def has_table(self, name: str) -> bool:
-        return bool(self._snapshots(name))
+        return bool(self._snapshots(name)) or self.month_state(name) is not None
+
+    def _next_number(self, name: str) -> int:
+        base = f"{self.root}/tables/{name}"
+        names = [*self.children(base), *self.children(f"{base}/months")]
+        return 1 + max((int(m.group(1)) for n in names if (m := _NUMBERED.match(n))), default=0)
 
     def table_path(self, name: str) -> str:
         snaps = self._snapshots(name)
@@ -130,7 +147,8 @@ class Warehouse:
         return f"{self.root}/tables/{name}/v-{snaps[-1]:09d}"
 
     def read_table(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.table_path(name))
+        state = self.month_state(name)
+        return self.read_months(name, state) if state else self.spark.read.parquet(self.table_path(name))
 
     def publish(self, name: str, df: DataFrame) -> DataFrame:
         """Replace ``name`` with ``df``: write the next snapshot, then read it back.
@@ -138,14 +156,52 @@ class Warehouse:
         Readers see the old snapshot until the new one is complete.  Reading
         back cuts the lineage, so later steps never recompute the inputs.
         """
-        snaps = self._snapshots(name)
-        existing = [int(m.group(1)) for n in self.children(f"{self.root}/tables/{name}")
-                    if (m := _SNAPSHOT.match(n))]
-        nxt = max(existing + snaps + [0]) + 1
-        path = f"{self.root}/tables/{name}/v-{nxt:09d}"
+        path = f"{self.root}/tables/{name}/v-{self._next_number(name):09d}"
         df.write.mode("errorifexists").parquet(path)
         return self.spark.read.parquet(path)
 
+    # -- tables stored by month ---------------------------------------------------
+    def month_state(self, name: str) -> dict | None:
+        """What the last change of a table stored by month left; None for other tables.
+
+        ``months`` maps each month to its folder, ``loads`` lists the loads that
+        the table holds, and ``schema`` is its schema.
+        """
+        base = f"{self.root}/tables/{name}"
+        done = sorted(n for n in self.children(f"{base}/months") if _NUMBERED.match(n))
+        snapshots = self._snapshots(name)
+        if not done or (snapshots and snapshots[-1] > int(done[-1])):
+            return None
+        return json.loads(self.spark.read.text(f"{base}/months/{done[-1]}", wholetext=True).first()[0])
+
+    def read_months(self, name: str, state: dict, months: Collection[str] | None = None) -> DataFrame:
+        """Rows of a table stored by month, from the folders of ``months`` alone if given."""
+        schema = T.StructType.fromJson(state["schema"])
+        folders = [f"{self.root}/tables/{name}/{folder}" for month, folder in sorted(state["months"].items())
+                   if months is None or month in months]
+        return self.spark.read.schema(schema).parquet(*folders) if folders else self.spark.createDataFrame([], schema)
+
+    def write_months(self, name: str, rows: DataFrame, month: Column, replaced: Collection[str] | None = None,
+                     loads: Sequence[str] = (), **notes) -> DataFrame:
+        """Put ``rows`` in place of the ``replaced`` months (of the whole table, if None) and read the table back.
+
+        ``month`` gives the month of a row as text.  Months that are not replaced
+        keep their files.  Readers see all new months at once.  ``loads`` are added
+        to those the table holds; ``notes`` are kept with the change.
+        """
+        base, number = f"{self.root}/tables/{name}", self._next_number(name)
+        state = (self.month_state(name) if replaced is not None else None) or {"months": {}, "loads": []}
+        months = {m: folder for m, folder in state["months"].items() if m not in (replaced or ())}
+        if replaced is None or replaced:
+            # Rebalancing gathers a month in few files and splits one that is too large for a task.
+            (rows.withColumn("month", month).hint("rebalance", "month")
+             .write.mode("errorifexists").partitionBy("month").parquet(f"{base}/m-{number:09d}"))
+            months |= {n[6:]: f"m-{number:09d}/{n}" for n in self.children(f"{base}/m-{number:09d}") if n.startswith("month=")}
+        state = {"months": months, "loads": [*state["loads"], *loads], "schema": json.loads(rows.schema.json()), **notes}
+        self._fs(base).mkdirs(self._path(f"{base}/months"))
+        self._write_marker(f"{base}/months/{number:09d}", state)
+        return self.read_months(name, state)
+
     # -- catalog ----------------------------------------------------------------
     def database(self, layer: str) -> str:
         """Create the layer's catalog database if absent (its folder inside the warehouse).
@@ -162,9 +218,16 @@ class Warehouse:
         return db
 
     def register_table(self, layer: str, name: str) -> str:
-        """Point catalog table ``<prefix><layer>.<name>`` at the table's current snapshot."""
+        """Point ``<prefix><layer>.<name>`` in the catalog at the table's current files."""
         db = self.database(layer)
         qualified = f"`{db}`.`{name}`"
+        state = self.month_state(name)
+        if state and state["months"]:
+            # One scan over the months' folders; replacing the view switches all of them at once.
+            folders = ",".join(sorted(state["months"].values()))
+            if self.spark.catalog.tableExists(f"{db}.{name}") and self.spark.catalog.getTable(f"{db}.{name}").tableType != "VIEW":
+                self.spark.sql(f"DROP TABLE {qualified}")  # it only pointed at the files, which stay
+            return self.register_view(layer, name, f"SELECT * FROM parquet.`{self.root}/tables/{name}/{{{folders}}}`")
         path = self.table_path(name)
         if self.spark.catalog.tableExists(f"{db}.{name}"):
             self.spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{path}'")
