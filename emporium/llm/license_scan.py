@@ -9,25 +9,67 @@ from pyspark.sql import DataFrame
 from emporium.llm.shared_passages import seeds
 from emporium.llm.words import FOLDED, Words, common_length, hashed_words, shingles, text_chunks
 
+PERMISSION_MIT = (
+    "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+    'documentation files (the "Software"), to deal in the Software without restriction, including without limitation the '
+    "rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit "
+    "persons to whom the Software is furnished to do so, subject to the following conditions: The above copyright notice and "
+    "this permission notice shall be included in all copies or substantial portions of the Software.")
+PERMISSION_ISC = (
+    "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, "
+    "provided that the above copyright notice and this permission notice appear in all copies.")
+BSD_OPENING = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+    "following conditions are met")
+BSD_CLAUSES = (
+    "Redistributions of source code must retain the above copyright notice, this list of conditions and the following "
+    "disclaimer. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the "
+    "following disclaimer in the documentation and/or other materials provided with the distribution.")
+BSD_THIRD_CLAUSE = (
+    "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products "
+    "derived from this software without specific prior written permission.")
+
 # Public wordings of notices, by license.
 TEMPLATES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in '
                    "compliance with the License. You may obtain a copy of the License at"),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
-                     "that the following conditions are met"),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
-                "Public License as published by the Free Software Foundation, either version 3 of the License"),
+    ("BSD-3-Clause", BSD_OPENING),
+    ("BSD-2-Clause", f"{BSD_OPENING}: {BSD_CLAUSES}"),
+    ("BSD-3-Clause", f"{BSD_OPENING}: {BSD_CLAUSES} {BSD_THIRD_CLAUSE}"),
+    ("ISC", "Released under the ISC License."),
+    ("ISC", PERMISSION_ISC),
     ("MIT", "Released under the MIT License."),
-    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
-            "documentation files, to deal in the Software without restriction"),
+    ("MIT", "Licensed under the MIT License."),
+    ("MIT", PERMISSION_MIT[:PERMISSION_MIT.index(", including")]),
+    ("MIT", PERMISSION_MIT),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
 ]
+for _terms, _title in [("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-ND", "Attribution-NoDerivatives"),
+                       ("BY-NC", "Attribution-NonCommercial"), ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+                       ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives")]:
+    for _version, _reach in [("2.0", "Generic"), ("3.0", "Unported"), ("4.0", "International")]:
+        TEMPLATES += [(f"CC-{_terms}-{_version}", f"Licensed under CC {_terms} {_version}."),
+                      (f"CC-{_terms}-{_version}", f"This work is licensed under a Creative Commons {_title} {_version} {_reach} License.")]
+for _name, _kind, _version in [("GPL-2.0", "", "2"), ("GPL-3.0", "", "3"), ("LGPL-2.0", "Library ", "2"), ("LGPL-2.1", "Lesser ", "2.1"),
+                               ("LGPL-3.0", "Lesser ", "3"), ("AGPL-3.0", "Affero ", "3")]:
+    TEMPLATES += [(_name, f"This work is licensed under the GNU {_kind}General Public License, version {_version}."),
+                  (_name, "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
+                          f"{_kind}General Public License as published by the Free Software Foundation, either version {_version} "
+                          "of the License")]
+
+# Words that tell licenses apart, with what they stand for.  A notice must have
+# those of its template and no others.
+TELLING = {
+    "apache": "apache", "bsd": "bsd", "gnu": "gnu", "isc": "isc", "mit": "mit", "mozilla": "mozilla",
+    "affero": "affero", "lesser": "lesser",
+    "nc": "nc", "noncommercial": "nc", "commercial": "nc",
+    "nd": "nd", "noderivatives": "nd", "noderivs": "nd", "derivatives": "nd",
+    "sa": "sa", "sharealike": "sa", "share": "sa",
+}
+# A digit after one of these words, or after the digit before it, belongs to a version.
+VERSIONED = ["version", "v", "by", "attribution", "nc", "noncommercial", "commercial", "nd", "noderivatives", "noderivs",
+             "derivatives", "sa", "sharealike", "alike"]
 RUN_WORDS = 3
 RUN_WINDOW = 2
 COVERAGE = 0.8
@@ -48,6 +90,28 @@ class Index:
         self.prints = np.array(sorted(postings), np.uint64)
         self.low = np.zeros(1 << 16, bool)  # by the lowest bits: rules out nearly all runs at once
         self.low[(self.prints & np.uint64(0xFFFF)).astype(int)] = True
+        self.telling = dict(zip(_hashes(TELLING), TELLING.values()))
+        self.kinds = set(_hashes(["affero", "lesser", "library"]))
+        self.versioned = set(_hashes(VERSIONED))
+        self.digits = dict(zip(_hashes("0123456789"), "0123456789"))
+        self.marks = [self.marks_of(words) for words in self.words]
+
+    def marks_of(self, words: np.ndarray) -> set[str]:
+        """What the words say that tells licenses apart; a zero in a version doesn't count."""
+        marks, version = set(), False
+        for word in words.tolist():
+            digit = self.digits.get(word)
+            if digit is None:
+                version = word in self.versioned
+            elif version and digit != "0":
+                marks.add(digit)
+            if word in self.telling:
+                marks.add(self.telling[word])
+        return marks
+
+
+def _hashes(words) -> list[int]:
+    return _runs(pa.array([" ".join(words)]))[0][1].hashes.tolist()
 
 
 def _runs(column: pa.Array) -> list[tuple[int, Words, np.ndarray, np.ndarray]]:
@@ -84,7 +148,10 @@ def _notices(text: np.ndarray, hits: list[tuple[int, int]], index: Index) -> lis
                     first += 1
                 while common_length(words, part[first:end - 1], 2 * slack + 1) == common:
                     end -= 1
-                found.append((number, low + first, low + end, common))
+                # The word before "General Public License" can name another license.
+                before = first > 0 and int(part[first - 1]) in index.kinds
+                if index.marks_of(part[first - before:end]) == index.marks[number]:
+                    found.append((number, low + first, low + end, common))
     kept: list[tuple[int, int, int, int]] = []
     for notice in sorted(found, key=lambda n: (-n[3], len(index.words[n[0]]), n)):
         if all(notice[2] <= k[1] or notice[1] >= k[2] for k in kept):
@@ -95,8 +162,10 @@ def _notices(text: np.ndarray, hits: list[tuple[int, int]], index: Index) -> lis
 def license_notices(docs: DataFrame, templates: list[tuple[str, str]] | None = None) -> DataFrame:
     """Every license notice in every whole text: (doc_id, license, start, end, coverage).
 
-    A notice holds at least 80% of a template's words in order; case and
-    punctuation don't count.  ``start`` and ``end`` are code points, ``coverage``
+    A notice holds at least 80% of a template's words in order, and exactly those
+    of its words that tell licenses apart, such as versions and variants; case and
+    punctuation don't count.  The opening that BSD licenses share, alone, is
+    reported as the one with three clauses.  ``start`` and ``end`` are code points, ``coverage``
     is the matched share of the template.  The templates, a fixed list, go to
     every task.
 
