@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from emporium import config
 from emporium.functions.dates import iso_week_year, month_start, seconds_between, week_start
+from emporium.functions.flags import bands
 from emporium.functions.money import decimal_ratio, order_value, ratio
 from emporium.operators.lookup import bounded_broadcast, least_per_key
 from emporium.operators.ordered import previous_value, with_adaptive_bucket
@@ -83,6 +84,33 @@ def revenue_by_region_monthly(fct_orders: DataFrame, regions: DataFrame) -> Data
                  F.sum("rev").cast(MONEY_SUM).alias("gross_revenue")))
 
 
+def revenue_cube(fct_orders: DataFrame, catalogue: DataFrame, regions: DataFrame) -> DataFrame:
+    """Completed orders, buyers and revenue by month, region, category and segment, with every total.
+
+    A null attribute stands for all of its values.  A customer has one region and
+    one segment, so months and categories are totalled per customer first; each
+    such row is one buyer, and regions and segments are then totalled by plain
+    sums.  No distinct count spreads over the orders.
+    """
+    sold = (completed(fct_orders).groupBy("customer_id", "product_id", month_start("order_date").alias("order_month"))
+            .agg(F.count(F.lit(1)).alias("n"), F.sum("gross_revenue").alias("rev")))
+    customer, month, category = F.col("customer_id"), F.col("order_month"), F.col("category")
+    buyers = (_category_of(sold, catalogue)
+              .groupingSets([[customer, month, category], [customer, month], [customer, category], [customer]],
+                            customer, month, category)
+              .agg(F.sum("n").alias("n"), F.sum("rev").alias("rev"), F.grouping_id().alias("totalled")))
+    segments = sold.groupBy("customer_id").agg(F.sum("rev").alias("spent")).select(
+        "customer_id", bands(F.col("spent"), config.SEGMENT_BANDS, config.SEGMENT_DEFAULT).alias("customer_segment"))
+    placed = (buyers.join(segments, "customer_id").join(regions, "customer_id", "left")
+              .withColumn("region", F.coalesce("region", F.lit(config.UNKNOWN_REGION))))
+    region, segment = F.col("region"), F.col("customer_segment")
+    by = [F.col("totalled"), month, category]
+    return (placed.groupingSets([[*by, region, segment], [*by, region], [*by, segment], by], *by, region, segment)
+            .agg(F.sum("n").cast("long").alias("completed_orders"), F.count(F.lit(1)).alias("customers"),
+                 F.sum("rev").cast(MONEY_SUM).alias("gross_revenue"))
+            .select("order_month", "region", "category", "customer_segment", "completed_orders", "customers", "gross_revenue"))
+
+
 def weekly_revenue_iso(fct_orders: DataFrame) -> DataFrame:
     """Completed and refunded orders and completed revenue per ISO week."""
     rows = fct_orders.where(F.col("is_completed") | F.col("is_refunded"))

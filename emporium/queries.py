@@ -240,6 +240,14 @@ def revenue_by_region_monthly(spark: SparkSession, folder: str) -> DataFrame:
     return oa.revenue_by_region_monthly(layers.fct_orders, regions)
 
 
+def dashboard_revenue_cube(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Publish the table behind the revenue dashboard: every combination of four attributes, with all totals."""
+    layers = Layers(spark, folder)
+    cube = oa.revenue_cube(layers.fct_orders, oa.latest_product_versions(layers.t.raw_products),
+                           oa.customer_regions(layers.bronze_customers, layers.t.country_regions))
+    return _published(spark, folder, "dashboard_revenue_cube", cube, warehouse)
+
+
 def weekly_revenue_iso(spark: SparkSession, folder: str) -> DataFrame:
     return oa.weekly_revenue_iso(Layers(spark, folder).fct_orders)
 
