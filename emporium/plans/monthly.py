@@ -23,13 +23,23 @@ def month_of(date: str) -> Column:
     return F.coalesce(F.date_format(F.trunc(date, "month"), "yyyy-MM-dd"), F.lit("none"))
 
 
+def rows_of_keys(stored: DataFrame, loaded: DataFrame, key: str) -> DataFrame:
+    """Stored rows whose key is among those of ``loaded``.
+
+    Most loaded keys are new, so the few that are stored are found first, from
+    the keys alone; whole rows then need no shuffle.
+    """
+    held = cut_lineage(stored.select(key).join(bounded_broadcast(loaded.select(key).distinct()), key, "left_semi").distinct())
+    return stored.join(bounded_broadcast(held), key, "left_semi")
+
+
 def changed_orders(stored: DataFrame, raw_orders: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Stored fact rows that newly loaded order versions concern, and the rows due in their place.
 
     A version older than the stored one changes nothing.
     """
     loaded = cut_lineage(silver.fct_orders(bronze.bronze_orders(raw_orders)))
-    old = stored.join(bounded_broadcast(loaded.select("order_id")), "order_id", "left_semi")
+    old = rows_of_keys(stored, loaded, "order_id")
     both = old.withColumn("__new", F.lit(0)).unionByName(loaded.withColumn("__new", F.lit(1)))
     return old, latest_version(both, ["order_id"], ["updated_at", "__new"]).drop("__new")
 
@@ -37,8 +47,7 @@ def changed_orders(stored: DataFrame, raw_orders: DataFrame) -> tuple[DataFrame,
 def changed_events(stored: DataFrame, raw_events: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Stored events of the sessions that newly loaded events belong to, and those sessions numbered anew."""
     loaded = bronze.bronze_events(raw_events)
-    sessions = cut_lineage(loaded.select("session_id").distinct())
-    old = stored.join(bounded_broadcast(sessions), "session_id", "left_semi")
+    old = rows_of_keys(stored, loaded, "session_id")
     return old, silver.fct_web_events(old.select(*loaded.columns).unionByName(loaded))
 
 
@@ -47,31 +56,32 @@ def apply_changes(warehouse: Warehouse, name: str, old: DataFrame, new: DataFram
     """Put the rows ``new`` in place of ``old`` in a fact stored by month; return the fact.
 
     Only months in which a row is added, removed or changed are written.  The
-    untouched rows of those months are read from their own folders and, unless
-    the change is large, not shuffled.  How many rows each month gained, lost,
+    untouched rows of those months are copied from their own folders without a
+    shuffle, unless very many rows are replaced.  How many rows each month gained, lost,
     changed and now has is kept with the change.
     """
     key, month, state = KEYS[name], month_of(DATES[name]), warehouse.month_state(name)
     columns = [f["name"] for f in state["schema"]["fields"]]
     old, new = (cut_lineage(rows.select(*columns)) for rows in (old, new))
+    # Rows are compared by a hash of their values and of which are null, since whole rows would be much to shuffle.
+    values = F.xxhash64(*columns, *[F.col(c).isNull() for c in columns])
 
     def by_month(rows: DataFrame, side: str) -> DataFrame:
-        return rows.select(key, month.alias("month"), F.struct(*columns).alias(side))
+        return rows.select(key, month.alias("month"), values.alias(side))
 
     changes = (by_month(old, "old").join(by_month(new, "new"), [key, "month"], "full")
                .groupBy("month").agg(F.count_if(F.col("old").isNull()).alias("rows_added"),
                                      F.count_if(F.col("new").isNull()).alias("rows_removed"),
                                      F.count_if(F.col("old").isNotNull() & F.col("new").isNotNull()
-                                                & ~F.col("old").eqNullSafe(F.col("new"))).alias("rows_changed"))
+                                                & (F.col("old") != F.col("new"))).alias("rows_changed"))
                .where("rows_added + rows_removed + rows_changed > 0").collect())  # one row a month
     months = [c.month for c in changes]
     counts = dict(state.get("counts", {}))
     for c in changes:
         counts[c.month] = counts.get(c.month, 0) + c.rows_added - c.rows_removed
-    touched = bounded_broadcast(old.select(key).union(new.select(key)).distinct())
-    rows = (warehouse.read_months(name, state, months).join(touched, key, "left_anti").select(*columns)
-            .unionByName(new.where(month.isin(months))))
-    return warehouse.write_months(name, rows, month, months, loads, counts=counts, changes=[
+    replaced = bounded_broadcast(old.select(key).distinct())
+    kept = warehouse.read_months(name, state, months).join(replaced, key, "left_anti").select(*columns)
+    return warehouse.write_months(name, new.where(month.isin(months)), month, months, loads, kept, counts=counts, changes=[
         {**c.asDict(), "rows_after": counts[c.month]} for c in changes])
 
 
@@ -89,7 +99,7 @@ def refresh_orders(warehouse: Warehouse, raw_orders: DataFrame) -> DataFrame:
     if warehouse.month_state("fct_orders") is None:
         stored = store_by_month(warehouse, "fct_orders", stored)
     delta = cut_lineage(silver.order_facts(silver.incremental_delta(raw_orders, stored)))
-    old = stored.join(bounded_broadcast(delta.select("order_id")), "order_id", "left_semi")
+    old = rows_of_keys(stored, delta, "order_id")
     return apply_changes(warehouse, "fct_orders", old, delta)
 
 

@@ -182,9 +182,12 @@ class Warehouse:
         return self.spark.read.schema(schema).parquet(*folders) if folders else self.spark.createDataFrame([], schema)
 
     def write_months(self, name: str, rows: DataFrame, month: Column, replaced: Collection[str] | None = None,
-                     loads: Sequence[str] = (), **notes) -> DataFrame:
+                     loads: Sequence[str] = (), kept: DataFrame | None = None, **notes) -> DataFrame:
         """Put ``rows`` in place of the ``replaced`` months (of the whole table, if None) and read the table back.
 
+        ``kept`` holds further rows of these months that lie together by month
+        already, as those read from the table do; they are written as they lie.
+
         ``month`` gives the month of a row as text.  Months that are not replaced
         keep their files.  Readers see all new months at once.  ``loads`` are added
         to those the table holds; ``notes`` are kept with the change.
@@ -194,8 +197,10 @@ class Warehouse:
         months = {m: folder for m, folder in state["months"].items() if m not in (replaced or ())}
         if replaced is None or replaced:
             # Rebalancing gathers a month in few files and splits one that is too large for a task.
-            (rows.withColumn("month", month).hint("rebalance", "month")
-             .write.mode("errorifexists").partitionBy("month").parquet(f"{base}/m-{number:09d}"))
+            gathered = rows.withColumn("month", month).hint("rebalance", "month")
+            if kept is not None:
+                gathered = gathered.unionByName(kept.withColumn("month", month))
+            gathered.write.mode("errorifexists").partitionBy("month").parquet(f"{base}/m-{number:09d}")
             months |= {n[6:]: f"m-{number:09d}/{n}" for n in self.children(f"{base}/m-{number:09d}") if n.startswith("month=")}
         state = {"months": months, "loads": [*state["loads"], *loads], "schema": json.loads(rows.schema.json()), **notes}
         self._fs(base).mkdirs(self._path(f"{base}/months"))

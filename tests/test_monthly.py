@@ -82,3 +82,17 @@ def test_an_unchanged_delta_writes_no_month(spark, tmp_path):
     # Publishing the table as a whole replaces all months.
     wh.publish("fct_orders", wh.read_table("fct_orders").limit(1))
     assert wh.month_state("fct_orders") is None and wh.read_table("fct_orders").count() == 1
+
+
+def test_a_load_of_new_orders_looks_up_only_the_stored_ones(spark, tmp_path, monkeypatch):
+    """Keys that no stored row has are not sent to the months' untouched rows."""
+    orders, _ = made_up(spark)
+    wh, sent = Warehouse(spark, str(tmp_path / "wh")), []
+    monthly.store_by_month(wh, "fct_orders", silver.fct_orders(bronze.bronze_orders(orders)))
+    loaded = orders.where("order_id = 'N1'").unionByName(
+        orders.where("order_id = 'N2'").crossJoin(spark.range(50)).withColumn("order_id", F.concat(F.lit("M"), "id")).drop("id"))
+    old, new = monthly.changed_orders(wh.read_table("fct_orders"), loaded)
+    monkeypatch.setattr(monthly, "bounded_broadcast", lambda df: sent.append(df.count()) or df)
+    monthly.apply_changes(wh, "fct_orders", old, new)
+    assert sent == [1]
+    assert rows(wh.read_table("fct_orders")) == rows(silver.fct_orders(bronze.bronze_orders(orders.unionByName(loaded))))
