facts_monthly_backfill: read each load and the stored rows it concerns once

Symptom: Replaying the load history read the raw events five times for each load, and the stored facts four to six times.
Evidence: The plan scanned the files again for the loaded keys, for crowded time slices, for numbering and for comparing; 5,404,861 rows read on the small tables and 54,223,883 on the ten times larger ones.
Fix: A load's cleaned events and the stored rows it concerns are kept in the checkpoint folder once found; a load with few keys finds its stored rows in one pass instead of two.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1399 -> 1322 s, shuffle 6.97 -> 6.97 GB, spill 0.00 -> 0.00 GB, read 15.95 -> 7.87 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 375 -> 375 MB; at 6 GB of input CPU 5544 -> 5106 s, shuffle 48.24 -> 48.22 GB, spill 0.03 -> 0.00 GB, read 106.14 -> 49.91 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 923 -> 881 MB; with hot keys, at 1 GB of input CPU 1464 -> 1405 s, shuffle 8.97 -> 8.96 GB, spill 0.00 -> 0.00 GB, read 16.86 -> 8.19 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 352 -> 352 MB.

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from emporium import schemas
 from emporium.operators.latest import latest_version
-from emporium.operators.lookup import bounded_broadcast
+from emporium.operators.lookup import BROADCAST_ROW_LIMIT, bounded_broadcast
 from emporium.plans import bronze, silver
 from emporium.session import cut_lineage
 from emporium.sources.warehouse import Warehouse
@@ -24,13 +24,16 @@ def month_of(date: str) -> Column:
 
 
 def rows_of_keys(stored: DataFrame, loaded: DataFrame, key: str) -> DataFrame:
-    """Stored rows whose key is among those of ``loaded``.
+    """Stored rows whose key is among those of ``loaded``, kept in the checkpoint folder.
 
-    Most loaded keys are new, so the few that are stored are found first, from
-    the keys alone; whole rows then need no shuffle.
+    A load with few keys takes one pass over the stored rows.  Of many keys most
+    are new, so the few that are stored are found first, from the keys alone;
+    whole rows then need no shuffle.
     """
-    held = cut_lineage(stored.select(key).join(bounded_broadcast(loaded.select(key).distinct()), key, "left_semi").distinct())
-    return stored.join(bounded_broadcast(held), key, "left_semi")
+    keys = cut_lineage(loaded.select(key).distinct())
+    if keys.count() > BROADCAST_ROW_LIMIT:
+        keys = cut_lineage(stored.select(key).join(keys, key, "left_semi").distinct())
+    return cut_lineage(stored.join(bounded_broadcast(keys), key, "left_semi"))
 
 
 def changed_orders(stored: DataFrame, raw_orders: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -44,9 +47,14 @@ def changed_orders(stored: DataFrame, raw_orders: DataFrame) -> tuple[DataFrame,
     return old, latest_version(both, ["order_id"], ["updated_at", "__new"]).drop("__new")
 
 
+def cleaned_events(raw_events: DataFrame) -> DataFrame:
+    """Bronze events kept in the checkpoint folder: numbering them reads them several times."""
+    return cut_lineage(bronze.bronze_events(raw_events))
+
+
 def changed_events(stored: DataFrame, raw_events: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Stored events of the sessions that newly loaded events belong to, and those sessions numbered anew."""
-    loaded = bronze.bronze_events(raw_events)
+    loaded = cleaned_events(raw_events)
     old = rows_of_keys(stored, loaded, "session_id")
     return old, silver.fct_web_events(old.select(*loaded.columns).unionByName(loaded))
 
@@ -62,7 +70,7 @@ def apply_changes(warehouse: Warehouse, name: str, old: DataFrame, new: DataFram
     """
     key, month, state = KEYS[name], month_of(DATES[name]), warehouse.month_state(name)
     columns = [f["name"] for f in state["schema"]["fields"]]
-    old, new = (cut_lineage(rows.select(*columns)) for rows in (old, new))
+    old, new = old.select(*columns), cut_lineage(new.select(*columns))
     # Rows are compared by a hash of their values and of which are null, since whole rows would be much to shuffle.
     values = F.xxhash64(*columns, *[F.col(c).isNull() for c in columns])
 
@@ -140,7 +148,7 @@ def backfill(warehouse: Warehouse, raw_orders: DataFrame, raw_events: DataFrame)
                 apply_changes(warehouse, name, *changed(warehouse.read_table(name), rows), [load])
             else:
                 full = silver.fct_orders(bronze.bronze_orders(rows)) if name == "fct_orders" else \
-                    silver.fct_web_events(bronze.bronze_events(rows))
+                    silver.fct_web_events(cleaned_events(rows))
                 store_by_month(warehouse, name, full, [load])
         reports.append(month_changes(warehouse, name))
     return reports[0].unionByName(reports[1])

@@ -10,6 +10,7 @@ from emporium.plans import bronze, monthly, silver
 from emporium.sources.warehouse import Warehouse
 from tests import golden
 from tests.golden import ts
+from tests.test_plans import plan_text
 
 
 def rows(df):
@@ -96,3 +97,23 @@ def test_a_load_of_new_orders_looks_up_only_the_stored_ones(spark, tmp_path, mon
     monthly.apply_changes(wh, "fct_orders", old, new)
     assert sent == [1]
     assert rows(wh.read_table("fct_orders")) == rows(silver.fct_orders(bronze.bronze_orders(orders.unionByName(loaded))))
+
+
+def test_a_load_is_read_once_from_its_files(spark, tmp_path):
+    """Numbering the sessions of a load goes back neither to the raw files nor to those of the stored fact."""
+    _, events = made_up(spark)
+    events.write.parquet(str(tmp_path / "raw"))
+    raw, wh = spark.read.parquet(str(tmp_path / "raw")), Warehouse(spark, str(tmp_path / "wh"))
+    march = F.lit("2026-03-01").cast("date")
+    monthly.store_by_month(wh, "fct_web_events", silver.fct_web_events(bronze.bronze_events(raw.where(F.col("loaded_at") < march))))
+    for due in monthly.changed_events(wh.read_table("fct_web_events"), raw.where(F.col("loaded_at") >= march)):
+        assert due.count() and "FileScan" not in plan_text(due)
+
+
+@pytest.mark.parametrize("limit", [0, 1_000_000])
+def test_stored_rows_of_few_and_of_many_keys(spark, monkeypatch, limit):
+    monkeypatch.setattr(monthly, "BROADCAST_ROW_LIMIT", limit)
+    stored = spark.createDataFrame([("a", 1), ("a", 1), ("a", 2), ("b", 3), (None, 4)], "key string, n int")
+    loaded = spark.createDataFrame([("a",), ("a",), ("c",), (None,)], "key string")
+    assert rows(monthly.rows_of_keys(stored, loaded, "key")) == [("a", 1), ("a", 1), ("a", 2)]
+    assert rows(monthly.rows_of_keys(stored, loaded.limit(0), "key")) == []
