@@ -111,17 +111,19 @@ def refresh_orders(warehouse: Warehouse, raw_orders: DataFrame) -> DataFrame:
     return apply_changes(warehouse, "fct_orders", old, delta)
 
 
-def refresh_events(warehouse: Warehouse) -> DataFrame:
-    """Add the events of loads that the stored fact lacks; only the sessions that they touch are numbered anew."""
+def refresh_events(warehouse: Warehouse, loads: Sequence[str], bronze_events: DataFrame) -> DataFrame:
+    """Add the events of loads that the stored fact lacks; only the sessions that they touch are numbered anew.
+
+    ``bronze_events`` are the cleaned events of all ``loads``, from which the first fact is built.
+    """
     state = warehouse.month_state("fct_web_events")
-    held = state["loads"] if state else []
-    loads = [load for load in warehouse.raw_loads("raw_events") if load not in held]
-    if state and not loads:
-        return warehouse.read_table("fct_web_events")
-    rows = warehouse.read_raw("raw_events", schemas.RAW_EVENTS, loads)
-    if state:
-        return apply_changes(warehouse, "fct_web_events", *changed_events(warehouse.read_table("fct_web_events"), rows), loads)
-    return store_by_month(warehouse, "fct_web_events", silver.fct_web_events(bronze.bronze_events(rows)), loads)
+    if not state:
+        return store_by_month(warehouse, "fct_web_events", silver.fct_web_events(bronze_events), loads)
+    stored, missing = warehouse.read_table("fct_web_events"), [load for load in loads if load not in state["loads"]]
+    if not missing:
+        return stored
+    rows = warehouse.read_raw("raw_events", schemas.RAW_EVENTS, missing)
+    return apply_changes(warehouse, "fct_web_events", *changed_events(stored, rows), missing)
 
 
 def backfill(warehouse: Warehouse, raw_orders: DataFrame, raw_events: DataFrame) -> DataFrame:

@@ -35,7 +35,8 @@ def build_silver(warehouse, spark) -> dict[str, DataFrame]:
     Readers see bronze as views.  This run cleans the raw rows once and keeps
     the result in the checkpoint folder, for silver and for the gate.
     """
-    raw = {t: warehouse.read_raw(t, s) for t, s in schemas.RAW_SCHEMAS.items()}
+    loads = {t: warehouse.raw_loads(t) for t in schemas.RAW_SCHEMAS}
+    raw = {t: warehouse.read_raw(t, s, loads[t]) for t, s in schemas.RAW_SCHEMAS.items()}
     lookup = warehouse.read_table("country_regions")
     b = {
         "bronze_customers": bronze.bronze_customers(raw["raw_customers"]),
@@ -51,7 +52,7 @@ def build_silver(warehouse, spark) -> dict[str, DataFrame]:
     }
     s["fct_orders"] = (monthly.refresh_orders(warehouse, raw["raw_orders"]) if warehouse.has_table("fct_orders")
                        else monthly.store_by_month(warehouse, "fct_orders", silver.fct_orders(b["bronze_orders"])))
-    s["fct_web_events"] = monthly.refresh_events(warehouse)
+    s["fct_web_events"] = monthly.refresh_events(warehouse, loads["raw_events"], b["bronze_events"])
     return {"raw_customers": raw["raw_customers"], **b, **s}
 
 

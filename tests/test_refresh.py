@@ -11,7 +11,7 @@ from emporium import config, schemas
 from emporium.plans import quality
 from emporium.plans.ingest import BatchRejected
 from emporium.plans.ledger import read_ledger
-from emporium.plans.refresh import STAGES, StopRequested, warehouse_refresh
+from emporium.plans.refresh import STAGES, StopRequested, build_silver, warehouse_refresh
 from emporium.sources.warehouse import Warehouse
 from tests import golden
 
@@ -54,6 +54,17 @@ def loaded(spark):
     return wh
 
 
+def test_the_first_event_fact_reads_the_raw_events_once(spark, monkeypatch):
+    wh, _ = fresh(spark, country="US", stray="K3")
+    wh.publish("country_regions", golden.regions(spark))
+    read, tables = Warehouse.read_raw, []
+    monkeypatch.setattr(Warehouse, "read_raw", lambda self, table, *rest: tables.append(table) or read(self, table, *rest))
+    silver_tables = build_silver(wh, spark)
+    assert sorted(tables) == sorted(schemas.RAW_SCHEMAS)
+    assert silver_tables["fct_web_events"].count() == silver_tables["bronze_events"].count() > 0
+    assert wh.month_state("fct_web_events")["loads"] == wh.raw_loads("raw_events")
+
+
 def test_failing_gate_stops_before_gold(spark):
     wh, _ = fresh(spark)
     with pytest.raises(quality.QualityGateError):
