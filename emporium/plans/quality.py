@@ -127,7 +127,7 @@ def quality_report(tables: Mapping[str, DataFrame], checks: Sequence[Check]) ->
 
     Not-null, non-negative and row-rule checks of a table are fused into one
     aggregation over that table; uniqueness and accepted values are one
-    aggregation each; relationships one anti-join each.  The branches are
+    aggregation each; relationships one anti-join of counted values each.  The branches are
     unioned, so the report is one Spark job.
     """
     parts: list[DataFrame] = []
@@ -156,17 +156,19 @@ def quality_report(tables: Mapping[str, DataFrame], checks: Sequence[Check]) ->
     for check in checks:
         if check.kind not in ("unique", "accepted_values", "relationships"):
             continue
-        df = tables[check.table]
+        df, failures = tables[check.table], F.count(F.lit(1))
         if check.kind == "unique":
             bad = C.repeated_values(df, check.column)
         elif check.kind == "accepted_values":
             bad = C.unaccepted_values(df, check.column, check.accepted)
         elif check.kind == "relationships":
             ptable, pcol = check.parent
-            bad = C.orphan_rows(df.select(check.column), check.column, tables[ptable], pcol)
+            # Rows are counted per value before the shuffle, so a frequent value does not crowd one task of the join.
+            values = df.groupBy(check.column).agg(F.count(F.lit(1)).alias("n"))
+            bad, failures = C.orphan_rows(values, check.column, tables[ptable], pcol), F.coalesce(F.sum("n"), F.lit(0))
         else:
             continue
-        parts.append(bad.agg(F.count(F.lit(1)).cast("long").alias("failures")).select(
+        parts.append(bad.agg(failures.cast("long").alias("failures")).select(
             F.lit(check.table).alias("table_name"), F.lit(check.kind).alias("check_name"),
             F.lit(check.column).cast("string").alias("column_name"), "failures"))
     report = parts[0]

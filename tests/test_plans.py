@@ -4,6 +4,7 @@ filters reaching the scan, and one row per key taken before the shuffle."""
 import pytest
 
 from emporium import queries
+from emporium.plans.quality import Check, quality_report
 
 # Queries whose plan may hold a single-partition window: the trailing mean of
 # the daily mart runs over one row per day of a bounded calendar window.
@@ -71,3 +72,14 @@ def test_scan_reads_only_needed_columns(spark, sf001):
 def test_detector_sees_the_bounded_daily_window(spark, sf001):
     plan = plan_text(planned(spark, sf001, "daily_revenue_mart"))
     assert single_partition_windows(plan) == 1
+
+
+def test_relationship_checks_count_values_before_the_join(spark):
+    """Every orphan row is a failure, yet the join meets each value once."""
+    check = Check("fct_web_events", "relationships", "customer_id", parent=("dim_customers", "customer_id"))
+    parents = spark.createDataFrame([("a",), ("a",), (None,)], "customer_id string")
+    for given, failures in (([("a",), ("x",), ("x",), ("y",), (None,)], 3), ([("a",), (None,)], 0), ([], 0)):
+        tables = {"fct_web_events": spark.createDataFrame(given, "customer_id string").repartition(2), "dim_customers": parents}
+        report = quality_report(tables, [check])
+        assert "keys=[customer_id#" in plan_text(report)
+        assert [r.failures for r in report.collect()] == [failures]
